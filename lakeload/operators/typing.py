@@ -107,32 +107,34 @@ class _Slots:
         self.cols: dict[tuple, tuple[str, str, str | None]] = {}
 
     def build(self, roots: list[tuple[str, Node]]) -> None:
-        """roots: (prefix, object node) pairs; prefix 'u' matches top-level names by clean name."""
-        level = [(prefix, (p.name,), p, "__o") for prefix, node in roots for p in node.props or ()]
-        # Declared paths are shared by every version of every stream ("d:<stream>" prefixes
-        # resolve to the same value columns); undeclared top levels match by clean name.
-        n = 0
-        while level:
-            values, kinds, nxt = {}, {}, []
-            for prefix, path, node, parent in level:
-                key = (prefix, path)
-                if key not in self.cols:
-                    v, k, o = f"__v{n}", f"__k{n}", f"__o{n}"
-                    n += 1
-                    if prefix == "u" and len(path) == 1:
-                        values[v] = _undeclared_member(F.col(parent), path[-1])
-                    else:
-                        values[v] = member(F.col(parent), path[-1])
-                    self.cols[key] = (v, k, None)
-                v, k, o = self.cols[key][0], self.cols[key][1], self.cols[key][2]
-                kinds[k] = json_kind(F.col(v))
-                if node.props is not None:
-                    o = o or f"__o{v[3:]}"
-                    kinds[o] = as_object(F.col(v))
-                    self.cols[key] = (v, k, o)
-                    nxt.extend((prefix, path + (c.name,), c, o) for c in node.props)
-            self.df = self.df.withColumns(values).withColumns(kinds)
-            level = nxt
+        """roots: (prefix, object node) pairs; prefix 'u' matches top-level names by clean name.
+
+        Every path is read straight from the record with one VARIANT path expression, so
+        no value is defined in terms of another: the planner may merge the projections
+        without multiplying expressions level by level.
+        """
+        entries: dict[tuple, Node] = {}
+
+        def walk(prefix: str, node: Node, path: tuple) -> None:
+            for p in node.props or ():
+                cp = path + (p.name,)
+                entries.setdefault((prefix, cp), p)
+                if p.props is not None:
+                    walk(prefix, p, cp)
+
+        for prefix, node in roots:
+            walk(prefix, node, ())
+        values, kinds = {}, {}
+        for i, ((prefix, path), _node) in enumerate(entries.items()):
+            v, k = f"__v{i}", f"__k{i}"
+            if prefix == "u":
+                top = _undeclared_member(F.col("__o"), path[0])
+                values[v] = top if len(path) == 1 else _path_get(top, path[1:])
+            else:
+                values[v] = _path_get(F.col("rec"), path)
+            kinds[k] = json_kind(F.col(v))
+            self.cols[(prefix, path)] = (v, k, None)
+        self.df = self.df.withColumns(values).withColumns(kinds)
 
     def value(self, prefix: str, path: tuple) -> Column:
         return F.col(self.cols[(prefix, path)][0])
@@ -168,6 +170,25 @@ class _Slots:
         return typed(node, self.value(prefix, path), numbers)
 
 
+def with_valid_flag(df: DataFrame) -> DataFrame:
+    """Add ``valid`` (no reasons) as the output of a one-row generator.
+
+    A filter on a plain ``valid`` column would be pushed below the typing projection with
+    the whole validation expression substituted into it; a generator output cannot be
+    pushed past, so the validation is evaluated once per record.
+    """
+    return df.select("*", F.explode_outer(F.array(F.size("reasons") == 0)).alias("valid"))
+
+
+def _path_get(v: Column, path: tuple) -> Column:
+    """The VARIANT member at a chain of object keys; NULL when any step is absent."""
+    if all("'" not in k and "\\" not in k for k in path):
+        return F.try_variant_get(v, "$" + "".join(f"['{k}']" for k in path), "variant")
+    for k in path:
+        v = member(as_object(v), k)
+    return v
+
+
 def _pick(i: int):
     return lambda a: a[i]
 
@@ -215,7 +236,7 @@ def stream_records(recs: DataFrame, catalog: SchemaCatalog, stream: str, numbers
         typed_cols.append(expr.alias(clean_name(p.name)))
 
     out = slots.df.select(*base_cols, *typed_cols, reasons_expr.alias("reasons"))
-    return out.withColumn("valid", F.size("reasons") == 0)
+    return with_valid_flag(out)
 
 
 def validate_all(recs: DataFrame, catalog: SchemaCatalog) -> DataFrame:
@@ -246,7 +267,7 @@ def validate_all(recs: DataFrame, catalog: SchemaCatalog) -> DataFrame:
         expr = expr.when(F.col("stream") == s_, reason_array("u", relaxed(catalog.table_node(s_))))
     expr = expr.otherwise(F.array().cast("array<string>"))
     out = slots.df.select(*base_cols, expr.alias("reasons"))
-    return out.withColumn("valid", F.size("reasons") == 0)
+    return with_valid_flag(out)
 
 
 def typed_columns(catalog: SchemaCatalog, stream: str, numbers: str = "decimal") -> list[str]:

@@ -59,7 +59,16 @@ class Feed:
         return self._typed[key]
 
     def valid(self, name: str, numbers: str = "decimal") -> DataFrame:
-        return self.stream(name, numbers).where(F.col("valid"))
+        """Valid typed records of a stream, materialised once in the shared checkpoint folder.
+
+        Typing compiles the stream's schemas into large projections; a reliable checkpoint
+        evaluates them once and gives every downstream map, flatten and write a short plan.
+        """
+        key = ("valid", name, numbers)
+        if key not in self._typed:
+            ensure_checkpoint_dir(self.spark)
+            self._typed[key] = self.stream(name, numbers).where(F.col("valid")).checkpoint(eager=True)
+        return self._typed[key]
 
     def columns(self, name: str) -> list[str]:
         return [c for c, _ in self.catalog.columns(name)]
@@ -72,6 +81,16 @@ class Feed:
         return [s for s in sorted(self.catalog.versions) if self.key_properties(s)]
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make the session's checkpoint folder (``spark.checkpoint.dir``) the context's one."""
+    from lakeload.sinks.tables import work_folder
+
+    folder = work_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
+    return folder
+
+
 def key_json(rec: Column, keys: tuple[str, ...]) -> Column:
     """Compact JSON array of a record's key values, in key-property order."""
     obj = as_object(rec)
