@@ -72,6 +72,14 @@ def write_table(df: DataFrame, table: str, partition_by: list[str] | None, datab
 
 
 ORDER_COLUMNS = ["order_id", "account_id", "placed_at", "status", "total_gross", "currency", "lines", "shipping", "channel"]
+# Columns a later schema version adds; a feed that never declares them loads them as NULL.
+OPTIONAL_COLUMNS = {"channel": "string"}
+
+
+def complete(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Select ``columns`` in order; optional columns the batch lacks come out NULL."""
+    return df.select(*[F.col(quote(c)) if c in df.columns else F.lit(None).cast(OPTIONAL_COLUMNS.get(c, "string")).alias(c)
+                       for c in columns])
 
 
 def load_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +89,7 @@ def load_batch(spark: SparkSession, folder: str) -> DataFrame:
     write commits, the latest bookmark is what a resumed load starts from.
     """
     f = Feed(spark, folder)
-    batch = typed_valid(f, "orders").select(*ORDER_COLUMNS)
+    batch = complete(typed_valid(f, "orders"), ORDER_COLUMNS)
     name = write_table(batch, "orders", ["status"])
     return read_back(spark, name, ORDER_COLUMNS)
 
@@ -148,7 +156,7 @@ def map_streams(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_all_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with every nested object lifted to columns; arrays stay arrays."""
     f = Feed(spark, folder)
-    return flatten(typed_valid(f, "orders").select(*ORDER_COLUMNS), None)
+    return flatten(complete(typed_valid(f, "orders"), ORDER_COLUMNS), None)
 
 
 def order_lines_exploded(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,8 +388,7 @@ def reload_feed_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     # optimizer propagate constraints through every typed expression.
     latest = f.lines.groupBy("feed").agg(F.max("landed_at").alias("landed_at"))
     recs = f.records.join(F.broadcast(latest), ["feed", "landed_at"], "left_semi")
-    batch = (stream_records(recs, f.catalog, "orders").where(F.col("valid"))
-             .select(*ORDER_COLUMNS, "feed"))
+    batch = complete(stream_records(recs, f.catalog, "orders").where(F.col("valid")), ORDER_COLUMNS + ["feed"])
     database, _ = new_database(spark)
     path = table_path(spark, database, "orders")
     (batch.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -427,6 +434,8 @@ def _orders_by_day(spark: SparkSession, folder: str) -> tuple[str, list[str]]:
     depth = cfg["flatten_max_depth"] if cfg else 2
     specs = list(cfg["partition_by"] or []) if cfg else ["days(placed at)"]
     batch = clean_names(flatten(apply_map(raw_named(f, "orders"), maps.get("orders")), depth))
+    if "channel" not in batch.columns:
+        batch = batch.withColumn("channel", F.lit(None).cast("string"))
     columns = batch.columns
     batch, parts = add_partition_columns(batch, specs)
     return write_table(batch, cfg["table_name"] if cfg else "orders", parts), columns
