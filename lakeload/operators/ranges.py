@@ -86,3 +86,21 @@ def latest_marker(rows: DataFrame, markers: DataFrame, group_cols: list[str], po
         iv[f"{prefix}_pos"], F.coalesce(iv[f"{prefix}_ord"], F.lit(0)).alias(f"{prefix}_ord"),
         iv[f"{prefix}_next"]] + [iv[f"_{prefix}_{c}"].alias(c) for c in payload]
     return joined.select(*out_cols)
+
+
+def prefix_sum(rows: DataFrame, group_cols: list[str], pos: str, value: str, out: str = "_before",
+               bin_width: int = DEFAULT_BIN_WIDTH) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows of the group with a smaller ``pos``.
+
+    Two levels, like :func:`number_markers`: per-bin totals carried across bins by a small
+    window over each group's bins, plus a running sum inside each bin.
+    """
+    r = rows.withColumn("_bin", F.floor(F.col(pos) / bin_width))
+    w_in = Window.partitionBy(*group_cols, "_bin").orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
+    r = r.withColumn("_in", F.coalesce(F.sum(value).over(w_in), F.lit(0)))
+    bins = r.groupBy(*group_cols, "_bin").agg(F.sum(value).alias("_tot"))
+    w_b = Window.partitionBy(*group_cols).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = bins.withColumn("_carry", F.coalesce(F.sum("_tot").over(w_b), F.lit(0))).drop("_tot")
+    return (r.join(bins, [*group_cols, "_bin"])
+             .withColumn(out, (F.col("_carry") + F.col("_in")).cast("long"))
+             .drop("_bin", "_in", "_carry"))

@@ -364,3 +364,16 @@ def quarantine(f: Feed) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of a validating load of every stream: each line not loaded, with a reason."""
     return quarantine(Feed(spark, folder))
+
+
+def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts holding an outsized share (about 1% or more) of valid orders.
+
+    Per-account counts come from a grouped count that combines map-side, so a hot account
+    collapses before the shuffle; counts are exact, so the share threshold is exact too.
+    """
+    f = Feed(spark, folder)
+    orders = f.valid("orders").select("account_id")
+    n = orders.count()
+    counts = orders.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)).alias("c"))
+    return counts.where(F.col("c") >= 0.0095 * n).select("account_id", F.col("c").cast("double").alias("approx_orders"))
