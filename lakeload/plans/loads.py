@@ -458,3 +458,51 @@ def read_orders_between(spark: SparkSession, table: str, lo: dt.datetime, hi: dt
     return (t.where(F.col("placed_at_day").between(lo_day, hi_day))
              .where((F.col("placed_at") >= lo_ts) & (F.col("placed_at") < hi_ts))
              .select("order_id", "placed_at", "status", "total_gross"))
+
+
+def sequential_batch_conform(spark: SparkSession, folder: str, stream: str = "payments") -> DataFrame:
+    """Load a stream delivery by delivery: the first delivery's inferred schema creates the
+    table; each later delivery is accepted when its columns exist and widen losslessly.
+
+    Per-delivery inference is one grouped aggregation over (delivery, field). The table never
+    changes after creation, so every later decision depends only on the first schema and all
+    deliveries are judged in parallel; only distinct pairs of type strings reach the driver.
+    """
+    from lakeload.functions.jsonvalues import as_object
+    from lakeload.functions.names import clean_name_col
+    from lakeload.plans.feed_reports import variant_schema_to_spark
+
+    f = Feed(spark, folder)
+    recs = (f.good.where((F.col("msg_type") == "RECORD") & (F.col("stream") == stream))
+            .select("feed", "landed_at", F.explode(as_object(F.try_variant_get("msg", "$.record", "variant"))).alias("field", "value")))
+    types = (recs.groupBy("feed", "landed_at", clean_name_col(F.col("field")).alias("column"))
+             .agg(variant_schema_to_spark(F.schema_of_variant_agg("value")).alias("dtype")))
+    batches = f.good.where((F.col("msg_type") == "RECORD") & (F.col("stream") == stream)).select("feed", "landed_at").distinct()
+    first = batches.agg(F.min(F.struct("landed_at", "feed")).alias("b")).collect()[0]["b"]
+    if first is None:
+        return spark.createDataFrame([], "feed string, landed_at timestamp, outcome string, reason string")
+    table = types.where((F.col("feed") == first["feed"]) & (F.col("landed_at") == F.lit(first["landed_at"])))
+    table = table.select("column", F.col("dtype").alias("table_dtype"))
+    pairs = (types.join(F.broadcast(table), "column").select("dtype", "table_dtype").distinct().collect())
+    compat = [(p["dtype"], p["table_dtype"], _type_widens(spark, p["dtype"], p["table_dtype"])) for p in pairs]
+    compat_df = spark.createDataFrame(compat, "dtype string, table_dtype string, ok boolean")
+    judged = (types.join(F.broadcast(table), "column", "left")
+                   .join(F.broadcast(compat_df), ["dtype", "table_dtype"], "left")
+                   .withColumn("offence", F.when(F.col("table_dtype").isNull(), F.concat(F.lit("extra: "), "column"))
+                               .when(~F.coalesce("ok", F.lit(False)), F.concat(F.lit("type: "), "column"))))
+    first_offence = (judged.where(F.col("offence").isNotNull())
+                     .groupBy("feed", "landed_at").agg(F.min(F.struct("column", "offence"))["offence"].alias("reason")))
+    is_first = (F.col("feed") == first["feed"]) & (F.col("landed_at") == F.lit(first["landed_at"]))
+    return (batches.join(first_offence, ["feed", "landed_at"], "left")
+                   .select("feed", "landed_at",
+                           F.when(is_first, "created").when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome"),
+                           F.when(is_first, F.lit(None).cast("string")).otherwise(F.col("reason")).alias("reason")))
+
+
+def _type_widens(spark: SparkSession, src: str, dst: str) -> bool:
+    from pyspark.sql.types import _parse_datatype_string
+
+    try:
+        return widens(_parse_datatype_string(src), _parse_datatype_string(dst))
+    except Exception:
+        return src == dst
