@@ -506,3 +506,56 @@ def _type_widens(spark: SparkSession, src: str, dst: str) -> bool:
         return widens(_parse_datatype_string(src), _parse_datatype_string(dst))
     except Exception:
         return src == dst
+
+
+def run_all_load_configs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every load setting against the landed feed and CSV exports; report each outcome.
+
+    A setting loads its streams (``shipments`` is the CSV entity), applies its stream maps,
+    flattens and cleans names, lands all streams in one table (union by name), checks its
+    partition spec before writing, creates the table and appends. A failed setting writes
+    nothing. Typed streams are shared across settings, so each stream is typed once.
+    """
+    from lakeload.functions.partitioning import UnknownPartitionColumn, parse_spec, resolve_source
+    from lakeload.operators.maps import fan_in, map_streams as apply_stream_maps
+    from lakeload.plans.csv_loads import SHIPMENT_COLUMNS, _data, well_formed
+
+    f = Feed(spark, folder)
+    configs = read_table(spark, folder, "load_configs").orderBy("config_id").collect()
+    database, _ = new_database(spark)
+    shipments = None
+    results = []
+    for cfg in configs:
+        streams = {}
+        for s in cfg["streams"] or []:
+            if s == "shipments":
+                if shipments is None:
+                    shipments = well_formed(_data(spark, folder)).select(*SHIPMENT_COLUMNS)
+                streams[s] = shipments
+            elif s in f.catalog.versions:
+                streams[s] = raw_named(f, s)
+        maps = parse_maps(cfg["stream_maps"])
+        for name, spec in maps.items():
+            if spec and spec.get("source") and spec["source"] not in streams and spec["source"] in f.catalog.versions:
+                streams[spec["source"]] = raw_named(f, spec["source"])
+        mapped = apply_stream_maps(streams, maps)
+        mapped = {k: v for k, v in mapped.items() if k in (cfg["streams"] or []) or (maps.get(k) or {}).get("source")}
+        depth = cfg["flatten_max_depth"]
+        frames = [clean_names(flatten(df, depth) if depth is not None else df) for df in mapped.values()]
+        if not frames:
+            results.append((cfg["config_id"], cfg["table_name"], "written", 0))
+            continue
+        batch = fan_in(frames)
+        specs = list(cfg["partition_by"] or [])
+        if any(resolve_source(parse_spec(s), batch.columns) is None for s in specs):
+            results.append((cfg["config_id"], cfg["table_name"], "failed", None))
+            continue
+        try:
+            batch, parts = add_partition_columns(batch, specs)
+            name = write_table(batch, cfg["table_name"], parts, database)
+        except (UnknownPartitionColumn, ValueError) as e:
+            log.warning("setting %s failed: %s", cfg["config_id"], e)
+            results.append((cfg["config_id"], cfg["table_name"], "failed", None))
+            continue
+        results.append((cfg["config_id"], cfg["table_name"], "written", spark.table(name).count()))
+    return spark.createDataFrame(results, "config_id long, table_name string, outcome string, rows_written long")
