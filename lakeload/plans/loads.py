@@ -415,7 +415,7 @@ def create_table(spark: SparkSession, folder: str) -> DataFrame:
     second = clean_names(raw_named(f, "payments"))
     ensure_table(second, name, [], table_path(spark, database, table))
     cols = spark.catalog.listColumns(name)
-    order = [c.name for c in first.columns]
+    order = list(first.columns)
     rows = [(c.name, c.dataType, bool(c.isPartition), order.index(c.name) + 1 if c.name in order else None) for c in cols]
     return spark.createDataFrame(rows, "column_name string, data_type string, is_partition boolean, ordinal int")
 
