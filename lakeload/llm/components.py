@@ -14,10 +14,10 @@ from lakeload.llm.storage import Workspace
 
 
 def components(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """``node, component`` for every node of ``links`` (columns ``a, b``); the component is its least node.
+    """``node, component`` from ``links`` (columns ``a, b``); a component is named by its least node.
 
-    Links of a node to itself, repeated links and links in both directions do no harm; links
-    with a null end are left out. Nodes without a link to another node have no row.
+    That node itself has no row, nor has one that is linked with no other. Links of a node to itself, repeated links and links in both directions do no harm; links
+    with a null end are left out.
     """
     now = workspace.save(_downwards(links.select("a", "b")), "links")
     state = None

@@ -22,7 +22,8 @@ from lakeload.llm.shingles import mix
 from lakeload.llm.storage import Workspace
 
 #: Tables, cells that a vector looks in beside its own, and the scale of projections against the lattice.
-TABLES, PROBES, SCALE = 12, 12, 1.0
+#: One table misses about 4 % of pairs with a cosine of 0.98, all five about 1 in 10 million.
+TABLES, PROBES, SCALE = 5, 8, 1.0
 
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
