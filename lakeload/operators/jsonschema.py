@@ -136,6 +136,8 @@ def _own_fault(node: Node, v: Column, kind: Column) -> Column:
     fault = fault.when(kind == "null", F.lit(None).cast("string") if node.nullable else F.lit("null"))
     if main:
         fault = fault.when(~_kind_ok(main, kind), "type")
+    if main == ("integer",):  # beyond 64 bits it could only load as NULL
+        fault = fault.when((kind == "integer") & F.try_variant_get(v, "$", "bigint").isNull(), "type")
     if node.enum is not None:
         strs = [e for e in node.enum if isinstance(e, str)]
         others = [json.dumps(e) for e in node.enum if e is not None and not isinstance(e, str)]

@@ -4,8 +4,8 @@ A record follows the latest SCHEMA message of its stream at a smaller line numbe
 delivery (file and landing time). Records before any such message are *undeclared*: they
 map by clean field name onto the stream's declared columns and must convert exactly.
 
-Distinct schema versions are collected to the driver (they are few and do not grow with
-the data; a guard refuses an unreasonable number). Everything per record runs on the
+Distinct schema versions are collected to the driver: they grow with how often a source
+changes its declaration, not with its records. Everything per record runs on the
 executors as compiled Column expressions.
 """
 
@@ -23,8 +23,6 @@ from lakeload.operators.jsonschema import Node, _own_fault, faults, merge_proper
 from lakeload.operators.ranges import latest_marker
 from lakeload.sources.messages import DELIVERY, ORDER, records, schema_messages
 
-MAX_SCHEMA_VERSIONS = 10_000
-
 
 @dataclass(frozen=True)
 class SchemaVersion:
@@ -61,10 +59,7 @@ def collect_schemas(env: DataFrame) -> SchemaCatalog:
                    F.min_by("schema_text", F.struct(*ORDER)).alias("schema_text"),
                    F.max_by("key_properties", F.struct(*ORDER)).alias("key_properties"))
               .withColumn("schema_id", schema_id_col(F.col("schema_json")))
-              .limit(MAX_SCHEMA_VERSIONS + 1)
               .collect())
-    if len(rows) > MAX_SCHEMA_VERSIONS:
-        raise ValueError(f"more than {MAX_SCHEMA_VERSIONS} distinct declared schemas")
     by_stream: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: (r["first"]["landed_at"], r["first"]["feed"], r["first"]["line_no"])):
         by_stream.setdefault(r["stream"], []).append(
@@ -103,7 +98,8 @@ class _Slots:
     """
 
     def __init__(self, df: DataFrame):
-        self.df = df.withColumn("__o", as_object(F.col("rec")))
+        # Only records without a schema are matched by clean name; for all others the map stays NULL.
+        self.df = df.withColumn("__o", F.when(F.col("schema_id").isNull(), as_object(F.col("rec"))))
         self.cols: dict[tuple, tuple[str, str, str | None]] = {}
 
     def build(self, roots: list[tuple[str, Node]]) -> None:
@@ -214,7 +210,7 @@ def stream_records(recs: DataFrame, catalog: SchemaCatalog, stream: str, numbers
         cols = slots.faults(prefix, node)
         return F.array_sort(F.array_compact(F.array(*cols))) if cols else F.array().cast("array<string>")
 
-    rec_is_obj = F.col("__o").isNotNull()
+    rec_is_obj = F.coalesce(json_kind(F.col("rec")) == "object", F.lit(False))
     reasons_expr = F.when(~rec_is_obj, F.array(F.lit("record: type")))
     for v in versions:
         reasons_expr = reasons_expr.when(F.col("schema_id") == v.schema_id, reason_array("d", v.node))
@@ -259,7 +255,7 @@ def validate_all(recs: DataFrame, catalog: SchemaCatalog) -> DataFrame:
         cols = slots.faults(prefix, node)
         return F.array_sort(F.array_compact(F.array(*cols))) if cols else F.array().cast("array<string>")
 
-    expr = (F.when(F.col("__o").isNull(), F.array(F.lit("record: type")))
+    expr = (F.when(~F.coalesce(json_kind(F.col("rec")) == "object", F.lit(False)), F.array(F.lit("record: type")))
              .when(F.col("stream").isNull(), F.array(F.lit("stream: missing"))))
     for s_ in streams:
         for v in catalog.versions[s_]:
@@ -268,7 +264,3 @@ def validate_all(recs: DataFrame, catalog: SchemaCatalog) -> DataFrame:
     expr = expr.otherwise(F.array().cast("array<string>"))
     out = slots.df.select(*base_cols, expr.alias("reasons"))
     return with_valid_flag(out)
-
-
-def typed_columns(catalog: SchemaCatalog, stream: str, numbers: str = "decimal") -> list[str]:
-    return [c for c, _ in catalog.columns(stream, numbers)]

@@ -12,8 +12,6 @@ from lakeload.functions.jsonvalues import as_object, member
 from lakeload.operators.typing import SchemaCatalog, collect_schemas, stream_records, with_schema
 from lakeload.sources.messages import envelope, read_table
 
-KEYED_STREAMS_DEFAULT = ()
-
 
 @dataclass
 class Feed:
@@ -105,8 +103,3 @@ def keys_present(rec: Column, keys: tuple[str, ...]) -> Column:
         v = member(obj, k)
         cond = cond & v.isNotNull() & ~F.is_variant_null(v)
     return cond
-
-
-def utc_day(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))

@@ -18,9 +18,9 @@ def _data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def well_formed(data: DataFrame, columns: list[str] = SHIPMENT_COLUMNS) -> DataFrame:
-    """Records with exactly as many fields as their header, as named string columns."""
+    """Records with exactly as many fields as their header, as string columns found by header name."""
     ok = data.where(F.size("fields") == F.size("header"))
-    return ok.select("file", "record_no", *[F.col("fields")[i].alias(c) for i, c in enumerate(columns)])
+    return ok.select("file", "record_no", *[F.get("fields", F.array_position("header", F.lit(c)).cast("int") - 1).alias(c) for c in columns])
 
 
 def csv_malformed_rows(spark: SparkSession, folder: str) -> DataFrame:

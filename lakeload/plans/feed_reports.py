@@ -8,15 +8,17 @@ range lookup, so no single group is ever gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.jsonvalues import as_object, json_kind, member
 from lakeload.functions.names import clean_name_col
 from lakeload.functions.rawjson import raw_member_col
-from lakeload.operators.ranges import latest_marker
+from lakeload.operators.ranges import latest_marker, prefix_sum
 from lakeload.operators.typing import validate_all
-from lakeload.plans.common import Feed, key_json, keys_present, utc_day
+from lakeload.plans.common import Feed, key_json, keys_present
 from lakeload.sources.messages import DELIVERY, ORDER, read_table, scan_messages as _scan
 from lakeload.sources.messages import schema_messages, state_messages
 
@@ -32,10 +34,9 @@ def route_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Per stream: RECORD messages, distinct files and distinct deliveries carrying them."""
     f = Feed(spark, folder)
     recs = f.good.where(F.col("msg_type") == "RECORD")
-    return (recs.groupBy("stream")
-                .agg(F.count(F.lit(1)).alias("records"),
-                     F.countDistinct("feed").alias("feeds"),
-                     F.countDistinct("feed", "landed_at").alias("deliveries")))
+    files = (recs.groupBy("stream", "feed", "landed_at").agg(F.count("*").alias("n"))
+                 .groupBy("stream", "feed").agg(F.sum("n").alias("n"), F.count("*").alias("deliveries")))
+    return files.groupBy("stream").agg(F.sum("n").alias("records"), F.count("*").alias("feeds"), F.sum("deliveries").alias("deliveries"))
 
 
 def feed_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,9 +181,9 @@ def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Record fields that the governing declared schema does not know, per stream."""
     f = Feed(spark, folder)
     cat = f.catalog
-    known = [(v.schema_id, [p.name for p in v.node.props or ()]) for vs in cat.versions.values() for v in vs]
-    props = spark.createDataFrame(known, "schema_id long, props array<string>")
-    recs = f.records.where(F.col("schema_id").isNotNull()).join(F.broadcast(props), "schema_id")
+    known = [(s, v.schema_id, [p.name for p in v.node.props or ()]) for s, vs in cat.versions.items() for v in vs]
+    props = spark.createDataFrame(known, "stream string, schema_id long, props array<string>")
+    recs = f.records.where(F.col("schema_id").isNotNull()).join(F.broadcast(props), ["stream", "schema_id"])
     fields = _record_fields(recs).where(~F.array_contains("props", F.col("field")))
     first = F.min(F.struct(*ORDER)).alias("first")
     return (fields.groupBy("stream", "field").agg(F.count(F.lit(1)).alias("records"), first)
@@ -280,10 +281,9 @@ def keyed_valid_records(f: Feed) -> DataFrame:
         v = f.valid(s).where(keys_present(F.col("rec"), keys))
         parts.append(v.select("stream", "feed", "line_no", "landed_at", "rec", "text",
                               key_json(F.col("rec"), keys).alias("key_json")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if not parts:
+        return f.records.select("stream", "feed", "line_no", "landed_at", "rec", "text", F.lit("[]").alias("key_json")).limit(0)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def latest_record_per_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,19 +327,33 @@ def approx_record_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def extraction_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per stream: median and 95th percentile delay from extraction to landing (nearest rank).
 
-    Quantiles come from a bounded-memory sketch whose rank error is below one value up to
-    ten million lags per stream, so they equal the nearest-rank values at that size.
+    Equal delays are counted first; running counts over ranges of delays then place each rank
+    exactly, at any number of records and without gathering a stream in one task.
     """
     from lakeload.functions.jsonvalues import rfc3339_timestamp, top_string
 
     f = Feed(spark, folder)
     recs = f.good.where(F.col("msg_type") == "RECORD")
     te = rfc3339_timestamp(top_string(F.col("msg"), "time_extracted"))
-    lag = ((F.unix_micros("landed_at") - F.unix_micros(te)) / 1_000_000).cast("double")
-    lags = recs.select("stream", lag.alias("lag")).where(F.col("lag").isNotNull())
-    q = F.percentile_approx("lag", [0.5, 0.95], 10_000_000)
-    return (lags.groupBy("stream").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-                .select("stream", "n", F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p95_seconds")))
+    lags = (recs.select(F.struct("stream").alias("group"), (F.unix_micros("landed_at") - F.unix_micros(te)).alias("lag"))
+                .where(F.col("lag").isNotNull()).groupBy("group", "lag").agg(F.count("*").alias("same")))
+    total = lags.groupBy("group").agg(F.sum("same").alias("n"))
+    placed = prefix_sum(lags, ["group"], "lag", "same", "before", bin_width=60_000_000).join(total, "group")
+
+    def at(percent: int) -> Column:
+        """The delay, in seconds, whose equals hold the rank ``ceil(percent * n / 100)``."""
+        rank = F.floor((F.col("n") * percent + 99) / 100)
+        return F.max(F.when((F.col("before") < rank) & (rank <= F.col("before") + F.col("same")), F.col("lag"))) / 1_000_000
+
+    return (placed.groupBy("group", "n").agg(at(50).alias("p50_seconds"), at(95).alias("p95_seconds"))
+                  .select("group.stream", "n", "p50_seconds", "p95_seconds"))
+
+
+def validate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that break their declared schema, each with all of its faults."""
+    f = Feed(spark, folder)
+    faulty = f.stream("orders").where(F.col("schema_id").isNotNull() & ~F.col("valid"))
+    return faulty.select("feed", "line_no", "landed_at", F.to_json(F.try_variant_get("rec", "$.order_id", "variant")).alias("order_id"), "reasons")
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,16 +50,6 @@ def raw_named(f: Feed, stream: str) -> DataFrame:
     return f.valid(stream).select(*[F.col(quote(c)).alias(r) for c, r in zip(cols, raw)])
 
 
-def with_raw_props(df: DataFrame) -> DataFrame:
-    """Replace page view ``props`` by member texts exactly as written in the line."""
-    return df.withColumn("props", text_map_col(F.col("text"), "record", "props"))
-
-
-def page_views(f: Feed) -> DataFrame:
-    """Valid page views as the streaming load types them (props values as written)."""
-    return with_raw_props(f.valid("page_views"))
-
-
 def write_table(df: DataFrame, table: str, partition_by: list[str] | None, database: str | None = None) -> str:
     """Create ``table`` in a fresh database if absent and append ``df``; return its name."""
     spark = df.sparkSession
@@ -140,8 +130,9 @@ def map_streams(spark: SparkSession, folder: str) -> DataFrame:
     copies = {s: m for s, m in maps.items() if m and m.get("source") and m["source"] != s}
     passing = [s for s in sorted(f.catalog.versions) if s not in dropped and s not in copies]
     changed = [s for s in passing if maps.get(s)]
-    plain = [s for s in passing if s not in changed]
-    parts = [validate_all(f.records, f.catalog).where(F.col("valid") & F.col("stream").isin(*plain)).select("stream")]
+    elsewhere = [*dropped, *copies, *changed]
+    passed = validate_all(f.records, f.catalog).where(F.col("valid"))
+    parts = [(passed.where(~F.col("stream").isin(*elsewhere)) if elsewhere else passed).select("stream")]
     for s in changed:
         parts.append(apply_map(f.valid(s), maps[s]).select(F.lit(s).alias("stream")))
     for s, m in copies.items():
@@ -163,10 +154,20 @@ def order_lines_exploded(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order line item with its position and exact amount."""
     f = Feed(spark, folder)
     v = typed_valid(f, "orders").select("order_id", F.posexplode("lines").alias("line_index", "item"))
-    amount = (F.col("item.qty").try_cast("decimal(9,0)") * F.col("item.unit_price").try_cast("decimal(28,18)"))
     return v.select("order_id", F.col("line_index").cast("int"), F.col("item.sku").alias("sku"),
                     F.col("item.qty").alias("qty"), F.col("item.unit_price").alias("unit_price"),
-                    amount.cast("decimal(38,18)").alias("amount"))
+                    exact_amount(F.col("item.qty"), F.col("item.unit_price")).alias("amount"))
+
+
+def exact_amount(qty: Column, price: Column) -> Column:
+    """A bigint times a decimal(38,18) without rounding; an amount that decimal(38,18) cannot hold is an error.
+
+    Whole and fractional parts are multiplied apart, as Spark would round the full product.
+    """
+    count = qty.cast("decimal(19,0)")
+    whole = F.when(price < 0, F.ceil(price)).otherwise(F.floor(price)).cast("decimal(18,0)")
+    fraction = (price % F.lit(1).cast("decimal(1,0)")).cast("decimal(18,18)")
+    return ((count * whole).cast("decimal(37,18)") + (count * fraction).cast("decimal(37,18)")).cast("decimal(38,18)")
 
 
 def mask_personal_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,7 +388,7 @@ def reload_feed_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     # Restrict the records before typing: a join above the typed projection would make the
     # optimizer propagate constraints through every typed expression.
     latest = f.lines.groupBy("feed").agg(F.max("landed_at").alias("landed_at"))
-    recs = f.records.join(F.broadcast(latest), ["feed", "landed_at"], "left_semi")
+    recs = f.records.join(latest, ["feed", "landed_at"], "left_semi")
     batch = complete(stream_records(recs, f.catalog, "orders").where(F.col("valid")), ORDER_COLUMNS + ["feed"])
     database, _ = new_database(spark)
     path = table_path(spark, database, "orders")

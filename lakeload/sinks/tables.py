@@ -7,8 +7,8 @@ filled with NULL, lossless widenings are cast; an extra column or a lossy cast i
 rejected, naming the column, and the table is left unchanged.
 
 All paths live under the shared work folder the cluster names in ``spark.checkpoint.dir``
-(set by the caller; a fresh temporary folder is used only when the session has none, as
-in local tests).
+(set by the caller; a local session without one gets a temporary folder, a cluster's
+session an error).
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,8 @@ def work_folder(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints: ``spark.checkpoint.dir``."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not folder:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lakeload-")
         spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
@@ -61,12 +64,12 @@ def ensure_table(df: DataFrame, table: str, partition_by: list[str] | None = Non
     logged as a warning and ignored.
     """
     spark = df.sparkSession
-    partition_by = list(partition_by or [])
     if spark.catalog.tableExists(table):
         existing = partition_columns(spark, table)
-        if partition_by and existing != partition_by:
+        if partition_by is not None and existing != list(partition_by):
             log.warning("table %s exists partitioned by %s; ignoring requested %s", table, existing, partition_by)
         return False
+    partition_by = list(partition_by or [])
     missing = [c for c in partition_by if c not in df.columns]
     if missing:
         raise ValueError(f"partition column(s) {missing} not in the batch's columns {df.columns}")
@@ -119,7 +122,6 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     for f in schema.fields:
         src = by_lower.get(f.name.lower())
         if src is None:
-            from pyspark.sql import functions as F
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
         st = df.schema[src].dataType
@@ -129,13 +131,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def append(df: DataFrame, table: str) -> int | None:
-    """Conform ``df`` to ``table`` and append it in one write; existing rows and repeats stay."""
+def append(df: DataFrame, table: str) -> None:
+    """Conform ``df`` to ``table`` and append it in one write; existing rows and repeats stay.
+
+    Rows are gathered by partition first, split where one is large, so that many tasks do not
+    each leave a small file in every partition.
+    """
     spark = df.sparkSession
     target = spark.table(table).schema
     conformed = conform(df, target)
+    if parts := partition_columns(spark, table):
+        conformed = conformed.hint("rebalance", *[F.col(quote(c)) for c in parts])
     conformed.write.insertInto(table, overwrite=False)
-    return None
 
 
 def refresh(spark: SparkSession, table: str) -> None:

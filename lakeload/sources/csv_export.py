@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from lakeload.functions.names import clean_name_col
 from lakeload.operators.ranges import latest_marker, number_markers, prefix_sum
 
-# One CSV field after a separator (or at the start): a quoted field or a run of non-commas.
-FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: a quoted field or a run of non-commas. Nothing is given back once
+# matched, so fields of any length take one pass and no stack.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def records(lines: DataFrame) -> DataFrame:
 
 def split_fields(record):
     """A record's fields as strings: quotes removed, doubled quotes undone, unquoted empty NULL."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
     return F.transform(raw, lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
                                              F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'))
                        .when(f == "", F.lit(None).cast("string"))

@@ -32,15 +32,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stripped_line(line: Column) -> Column:
     """The line without one leading byte-order mark and without surrounding white space."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"^\s+|\s+$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"(?U)^\s+|\s+$", "")
 
 
 def envelope(lines: DataFrame) -> DataFrame:
     """Classify every line. Adds ``text``, ``msg`` (VARIANT), ``msg_type``, ``stream``,
     ``error`` and ``blank``; keeps the input columns. Blank lines are kept and flagged."""
     text = stripped_line(F.col("line"))
-    df = lines.withColumn("text", text).withColumn("msg", F.try_parse_json(F.col("text")))
-    is_obj = F.col("msg").isNotNull() & F.col("text").startswith("{") & F.col("text").endswith("}")
+    # The parser stops after the first value; as the first of exactly two elements, a line can have no text after it.
+    df = lines.withColumn("text", text).withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit(",0]"))))
+    alone = F.try_variant_get("_pair", "$[1]", "variant").isNotNull() & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    df = df.withColumn("msg", F.when(alone, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair")
+    is_obj = F.col("msg").isNotNull() & F.col("text").startswith("{")
     msg_type = F.when(is_obj, string_value(F.try_variant_get(F.col("msg"), "$.type", "variant")))
     stream = F.when(is_obj, string_value(F.try_variant_get(F.col("msg"), "$.stream", "variant")))
     error = (F.when(~is_obj, "malformed")
