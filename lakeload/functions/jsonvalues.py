@@ -3,10 +3,9 @@
 Kinds follow JSON's own value kinds, with numbers split by how they are written:
 ``integer`` (no fraction, no exponent), ``fraction`` and ``exponent``. VARIANT keeps
 integers as integer types, plain fractions as decimals and exponent numbers as doubles,
-so the kind is read from ``schema_of_variant`` without leaving the JVM. VARIANT
-normalises a zero fraction (``12.00`` becomes ``DECIMAL(2,0)``), so such a value reads as
-``integer``; the exact-text helpers in :mod:`lakeload.functions.rawjson` cover the
-outputs that must reproduce number text as written.
+so the kind is read from ``schema_of_variant`` without leaving the JVM. A zero fraction
+(``12.00``) is ``DECIMAL(2,0)`` there, an integer ``BIGINT`` up to 64 bits and ``DECIMAL(19,0)``
+or wider beyond; of numbers that large, one written with a zero fraction reads as ``integer``.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ def json_kind(v: Column) -> Column:
         .when(s == "VOID", "null")
         .when(s == "STRING", "string")
         .when(s == "BOOLEAN", "boolean")
-        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+        .when((s == "BIGINT") | (s.rlike(r"^DECIMAL\(\d+,0\)$") & F.try_variant_get(v, "$", "bigint").isNull()), "integer")
         .when(s.startswith("DECIMAL"), "fraction")
         .when(s.isin("DOUBLE", "FLOAT"), "exponent")
         .when(s.startswith("ARRAY"), "array")

@@ -19,23 +19,14 @@ are lenient: ``"12"`` casts to 12).
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.functions.jsonvalues import (
-    RFC3339_DATE,
-    RFC3339_DATETIME,
-    as_array,
-    as_object,
-    json_kind,
-    member,
-    rfc3339_date,
-    rfc3339_timestamp,
-    variant_text,
-)
+from lakeload.functions.jsonvalues import as_array, as_object, member, rfc3339_date, rfc3339_timestamp, variant_text
 
 DECIMAL = T.DecimalType(38, 18)
 
@@ -121,78 +112,79 @@ def spark_type(node: Node, numbers: str = "decimal") -> T.DataType:
     return T.StringType()
 
 
-def _kind_ok(types: tuple[str, ...], kind: Column) -> Column:
-    allowed: set[str] = set()
-    for t in types:
-        allowed |= {"integer": {"integer"}, "number": {"integer", "fraction", "exponent"},
-                    "string": {"string"}, "boolean": {"boolean"}, "object": {"object"},
-                    "array": {"array"}}.get(t, set())
-    return kind.isin(*sorted(allowed)) if allowed else F.lit(False)
+_SHAPES = {"integer": "BIGINT$", "number": "BIGINT$|DECIMAL|DOUBLE", "string": "STRING$", "boolean": "BOOLEAN$",
+           "object": "OBJECT", "array": "ARRAY"}
 
 
-def _own_fault(node: Node, v: Column, kind: Column) -> Column:
+def at_path(v: Column, path: tuple[str, ...]) -> Column:
+    """The VARIANT member at a chain of object keys; NULL when any step is absent."""
+    if all("'" not in k and "\\" not in k for k in path):
+        return F.try_variant_get(v, "$" + "".join(f"['{k}']" for k in path), "variant") if path else v
+    for k in path:
+        v = member(as_object(v), k)
+    return v
+
+
+def _own_fault(node: Node, v: Column, strict: Column) -> Column:
+    """The kind of fault of one value, or NULL; the common case, a good value, is decided first."""
+    none = F.lit(None).cast("string")
+    shape = F.schema_of_variant(v)
     main = node.main_types
-    fault = F.when(v.isNull(), F.lit("missing") if node.required else F.lit(None).cast("string"))
-    fault = fault.when(kind == "null", F.lit(None).cast("string") if node.nullable else F.lit("null"))
-    if main:
-        fault = fault.when(~_kind_ok(main, kind), "type")
-    if main == ("integer",):  # beyond 64 bits it could only load as NULL
-        fault = fault.when((kind == "integer") & F.try_variant_get(v, "$", "bigint").isNull(), "type")
+    known = "|".join(_SHAPES[t] for t in main if t in _SHAPES)
+    right = shape.rlike(f"^({known})") if known else F.lit(False) if main else shape != "VOID"
+    detail = none
+    if main == ("number",):  # a number that the column cannot hold would load as NULL
+        detail = F.when(F.try_variant_get(v, "$", DECIMAL.simpleString()).isNull(), "type")
     if node.enum is not None:
         strs = [e for e in node.enum if isinstance(e, str)]
         others = [json.dumps(e) for e in node.enum if e is not None and not isinstance(e, str)]
         ok = F.lit(False)
         if strs:
-            ok = ok | ((kind == "string") & F.try_variant_get(v, "$", "string").isin(*strs))
+            ok = ok | ((shape == "STRING") & F.try_variant_get(v, "$", "string").isin(*strs))
         if others:
-            ok = ok | ((kind != "string") & F.to_json(v).isin(*others))
-        fault = fault.when(~ok, "enum")
+            ok = ok | ((shape != "STRING") & F.to_json(v).isin(*others))
+        detail = F.coalesce(detail, F.when(strict & ~ok, "enum"))
     if node.fmt in ("date-time", "date"):
         s = F.try_variant_get(v, "$", "string")
         parsed = rfc3339_timestamp(s) if node.fmt == "date-time" else rfc3339_date(s)
-        fault = fault.when((kind == "string") & parsed.isNull(), "format")
-    return fault
+        bad = parsed.isNull() if main == ("string",) else (shape == "STRING") & parsed.isNull()
+        detail = F.coalesce(detail, F.when(bad, "format"))
+    return (F.when(v.isNull(), F.when(strict, "missing") if node.required else none)
+             .when(right, detail)
+             .when(shape == "VOID", none if node.nullable else F.when(strict, "null"))
+             .otherwise("type"))
 
 
-def faults(node: Node, v: Column, path: str = "") -> list[tuple[str, Column]]:
-    """``(path, kind-or-NULL)`` for the node and everything below it.
+def faults(node: Node, value: Callable[[tuple[str, ...]], Column], name: str, strict: Column) -> Column:
+    """``'path: kind'`` strings (and NULLs) for a value and everything below it, as one array.
 
-    ``v`` is the node's VARIANT value, SQL NULL when absent. Children are checked only
-    when their parent is an object; array items only when the value is an array.
+    ``value`` gives the VARIANT at a path below the node, SQL NULL when absent. Children are
+    checked only when their parent is an object, items only when the value is an array. Where
+    ``strict`` is false (records without a schema), absent, null and unlisted values pass.
     """
-    out: list[tuple[str, Column]] = []
-    kind = json_kind(v)
-    if path:
-        out.append((path, _own_fault(node, v, kind)))
-    if node.props is not None:
-        obj = as_object(v)
-        for p in node.props:
-            sub = f"{path}.{p.name}" if path else p.name
-            for sp, col in faults(p, member(obj, p.name), sub):
-                out.append((sp, F.when(kind == "object", col)))
+    v = value(())
+    none = F.array().cast("array<string>")
+    parts = [F.array(F.concat(F.lit(f"{name}: "), _own_fault(node, v, strict)))]
+    if node.props:
+        below = [faults(p, lambda path, k=p.name: value((k, *path)), f"{name}.{p.name}", strict) for p in node.props]
+        parts.append(F.when(F.schema_of_variant(v).startswith("OBJECT"), F.concat(*below)).otherwise(none))
     if node.items is not None:
-        item_paths = [sp for sp, _ in faults(node.items, F.lit(None).cast("variant"), f"{path}[]")]
-        def item_fault(i: int):
-            return lambda x: faults(node.items, x, f"{path}[]")[i][1]
+        found = F.flatten(F.transform(as_array(v), lambda x: F.array_compact(
+            faults(node.items, lambda path: at_path(x, path), f"{name}[]", strict))))
+        parts.append(F.when(F.size(found) > 0, _first_of_each_path(found)).otherwise(none))
+    return F.concat(*parts)
 
-        for i, sp in enumerate(item_paths):
-            per_item = F.transform(as_array(v), item_fault(i))
-            first = F.try_element_at(F.filter(per_item, lambda k: k.isNotNull()), F.lit(1))
-            out.append((sp, F.when(kind == "array", first)))
-    return out
 
+def _first_of_each_path(found: Column) -> Column:
+    def path(fault: Column) -> Column:
+        return F.regexp_replace(fault, ": [a-z]+$", "")
 
-def reasons(node: Node, v: Column) -> Column:
-    """Sorted array of ``'path: kind'`` faults of a record (empty when valid)."""
-    cols = [F.when(c.isNotNull(), F.concat(F.lit(f"{p}: "), c)) for p, c in faults(node, v)]
-    if not cols:
-        return F.array().cast("array<string>")
-    return F.array_sort(F.array_compact(F.array(*cols)))
+    return F.filter(found, lambda fault, i: F.array_position(F.transform(found, path), path(fault)) == i + 1)
 
 
-def typed(node: Node, v: Column, numbers: str = "decimal") -> Column:
-    """The value typed by the node's Spark type (NULL when absent or JSON null)."""
-    st = spark_type(node, numbers)
+def typed(node: Node, value: Callable[[tuple[str, ...]], Column], numbers: str = "decimal") -> Column:
+    """The value typed by the node's Spark type (NULL when absent or JSON null); ``value`` as in :func:`faults`."""
+    v = value(())
     main = node.main_types
     if len(main) != 1:
         return variant_text(v)
@@ -202,16 +194,15 @@ def typed(node: Node, v: Column, numbers: str = "decimal") -> Column:
     if t == "string" and node.fmt == "date":
         return rfc3339_date(F.try_variant_get(v, "$", "string"))
     if t == "object" and node.props is not None:
-        obj = as_object(v)
-        return F.when(obj.isNotNull(), F.struct(*[typed(p, member(obj, p.name), numbers).alias(p.name)
-                                                  for p in node.props]))
+        return F.when(F.schema_of_variant(v).startswith("OBJECT"), F.struct(*[
+            typed(p, lambda path, k=p.name: value((k, *path)), numbers).alias(p.name) for p in node.props]))
     if t == "object":
         return F.transform_values(as_object(v), lambda _k, x: variant_text(x))
     if t == "array":
         if node.items is None:
             return F.transform(as_array(v), variant_text)
-        return F.transform(as_array(v), lambda x: typed(node.items, x, numbers))
-    return F.try_variant_get(v, "$", st.simpleString())
+        return F.transform(as_array(v), lambda x: typed(node.items, lambda path: at_path(x, path), numbers))
+    return F.try_variant_get(v, "$", spark_type(node, numbers).simpleString())
 
 
 def merge_properties(schemas: list[Node]) -> Node:
@@ -221,7 +212,3 @@ def merge_properties(schemas: list[Node]) -> Node:
         for p in s.props or ():
             seen.setdefault(p.name, p)
     return Node(None, ("object",), props=tuple(seen.values()))
-
-
-__all__ = ["Node", "parse_schema", "relaxed", "spark_type", "faults", "reasons", "typed",
-           "merge_properties", "RFC3339_DATE", "RFC3339_DATETIME", "DECIMAL"]

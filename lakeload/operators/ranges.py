@@ -50,13 +50,15 @@ def number_markers(markers: DataFrame, group_cols: list[str], pos: str, payload:
 
 
 def latest_marker(rows: DataFrame, markers: DataFrame, group_cols: list[str], pos: str,
-                  payload: list[str], prefix: str = "m", bin_width: int = DEFAULT_BIN_WIDTH) -> DataFrame:
+                  payload: list[str], prefix: str = "m", bin_width: int = DEFAULT_BIN_WIDTH,
+                  extent: DataFrame | None = None) -> DataFrame:
     """Attach to every row the latest marker strictly before it in its group.
 
     Adds ``{prefix}_pos`` (the marker's position, NULL if none), ``{prefix}_ord`` (how many
     markers precede the row, 0 if none), ``{prefix}_next`` (position of the first marker
     after the row, NULL if none) and the marker's payload columns (NULL if none).
-    Rows are never dropped or duplicated.
+    Rows are never dropped or duplicated. ``extent`` may name a cheaper source of the groups'
+    first and last positions: any rows that cover ``rows`` and have some of the group columns.
     """
     nm = number_markers(markers, group_cols, pos, payload, bin_width)
     # The leading interval, before a group's first marker.
@@ -65,10 +67,12 @@ def latest_marker(rows: DataFrame, markers: DataFrame, group_cols: list[str], po
                       *[F.lit(None).cast(markers.schema[c].dataType).alias(c) for c in payload],
                       F.col(pos).alias("_next"), F.lit(0).cast("long").alias("_ord")))
     intervals = nm.unionByName(lead)
-    bounds = rows.groupBy(*group_cols).agg(F.min(pos).alias("_rmin"), F.max(pos).alias("_rmax"))
+    extent = rows if extent is None else extent
+    shared = [c for c in group_cols if c in extent.columns]
+    bounds = extent.groupBy(*shared).agg(F.min(pos).alias("_rmin"), F.max(pos).alias("_rmax"))
     lo = F.greatest(F.col(pos) + 1, F.col("_rmin"))
     hi = F.least(F.coalesce(F.col("_next") - 1, F.col("_rmax")), F.col("_rmax"))
-    iv = (intervals.join(bounds, group_cols)
+    iv = (intervals.join(bounds, shared)
           .where(lo <= hi)
           .select(*group_cols,
                   F.explode(F.sequence(F.floor(lo / bin_width), F.floor(hi / bin_width))).alias("_bin"),

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.functions.jsonvalues import as_array, as_object, json_kind, member
+from lakeload.functions.evaluation import evaluated
+from lakeload.functions.jsonvalues import as_object
 from lakeload.functions.names import clean_name, clean_name_col
-from lakeload.operators.jsonschema import Node, _own_fault, faults, merge_properties, parse_schema, relaxed, spark_type, typed
+from lakeload.operators.jsonschema import Node, at_path, faults, merge_properties, parse_schema, relaxed, spark_type, typed
 from lakeload.operators.ranges import latest_marker
 from lakeload.sources.messages import DELIVERY, ORDER, records, schema_messages
 
@@ -68,8 +69,11 @@ def collect_schemas(env: DataFrame) -> SchemaCatalog:
     return SchemaCatalog({k: tuple(v) for k, v in by_stream.items()})
 
 
-def with_schema(env: DataFrame) -> DataFrame:
-    """RECORD messages with ``schema_id`` and ``schema_keys`` of the governing SCHEMA (NULL if none)."""
+def with_schema(env: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """RECORD messages with ``schema_id`` and ``schema_keys`` of the governing SCHEMA (NULL if none).
+
+    Given the raw ``lines`` behind ``env``, the extent of each delivery is read without parsing them.
+    """
     recs = records(env)
     markers = (schema_messages(env)
                .where(F.col("schema_json").isNotNull())
@@ -77,190 +81,97 @@ def with_schema(env: DataFrame) -> DataFrame:
                        schema_id_col(F.col("schema_json")).alias("schema_id"),
                        F.coalesce("key_properties", F.array().cast("array<string>")).alias("schema_keys")))
     out = latest_marker(recs, markers, [*DELIVERY, "stream"], "line_no", ["schema_id", "schema_keys"],
-                        prefix="schema")
+                        prefix="schema", extent=lines)
     return out.drop("schema_pos", "schema_ord", "schema_next")
 
 
-def _undeclared_member(obj: Column, name: str) -> Column:
-    """A record value for column ``name`` matched by clean name (exact name preferred)."""
-    target = clean_name(name)
-    hits = F.filter(F.map_entries(obj), lambda e: clean_name_col(e["key"]) == F.lit(target))
-    return F.coalesce(member(obj, name), F.try_element_at(hits, F.lit(1))["value"])
-
-
-class _Slots:
-    """Every object-property path of the schemas, materialised once as columns.
+def _rules(catalog: SchemaCatalog, streams: list[str]) -> dict[str, dict[Node, Column]]:
+    """Per top-level field, its distinct definitions and which records each one governs.
 
-    Each path gets a value column (VARIANT, NULL when absent) and a kind column; paths
-    whose node has properties also get an object-map column. Levels are added as
-    successive projections, so every expression references the level above by name and
-    no sub-expression is evaluated twice.
+    Versions and streams that define a field alike share one definition, so plans grow with
+    what differs, not with how often a schema was declared.
     """
-
-    def __init__(self, df: DataFrame):
-        # Only records without a schema are matched by clean name; for all others the map stays NULL.
-        self.df = df.withColumn("__o", F.when(F.col("schema_id").isNull(), as_object(F.col("rec"))))
-        self.cols: dict[tuple, tuple[str, str, str | None]] = {}
-
-    def build(self, roots: list[tuple[str, Node]]) -> None:
-        """roots: (prefix, object node) pairs; prefix 'u' matches top-level names by clean name.
-
-        Every path is read straight from the record with one VARIANT path expression, so
-        no value is defined in terms of another: the planner may merge the projections
-        without multiplying expressions level by level.
-        """
-        entries: dict[tuple, Node] = {}
-
-        def walk(prefix: str, node: Node, path: tuple) -> None:
-            for p in node.props or ():
-                cp = path + (p.name,)
-                entries.setdefault((prefix, cp), p)
-                if p.props is not None:
-                    walk(prefix, p, cp)
-
-        for prefix, node in roots:
-            walk(prefix, node, ())
-        values, kinds = {}, {}
-        for i, ((prefix, path), _node) in enumerate(entries.items()):
-            v, k = f"__v{i}", f"__k{i}"
-            if prefix == "u":
-                top = _undeclared_member(F.col("__o"), path[0])
-                values[v] = top if len(path) == 1 else _path_get(top, path[1:])
-            else:
-                values[v] = _path_get(F.col("rec"), path)
-            kinds[k] = json_kind(F.col(v))
-            self.cols[(prefix, path)] = (v, k, None)
-        self.df = self.df.withColumns(values).withColumns(kinds)
-
-    def value(self, prefix: str, path: tuple) -> Column:
-        return F.col(self.cols[(prefix, path)][0])
-
-    def kind(self, prefix: str, path: tuple) -> Column:
-        return F.col(self.cols[(prefix, path)][1])
-
-    def faults(self, prefix: str, node: Node, path: tuple = ()) -> list[Column]:
-        """'path: kind' fault strings (or NULL) for the children of an object node."""
-        out: list[Column] = []
-        for p in node.props or ():
-            cp = path + (p.name,)
-            name = ".".join(cp)
-            v, k = self.value(prefix, cp), self.kind(prefix, cp)
-            own = _own_fault(p, v, k)
-            out.append(F.when(own.isNotNull(), F.concat(F.lit(f"{name}: "), own)))
-            if p.props is not None:
-                out.extend(F.when(k == "object", c) for c in self.faults(prefix, p, cp))
-            if p.items is not None:
-                item_faults = faults(p.items, F.lit(None).cast("variant"), f"{name}[]")
-                names = [ip for ip, _ in item_faults]
-                per_item = F.transform(as_array(v), lambda x: F.array(*[c for _, c in faults(p.items, x, f"{name}[]")]))
-                for i, ip in enumerate(names):
-                    firsts = F.filter(F.transform(per_item, _pick(i)), lambda c: c.isNotNull())
-                    first = F.try_element_at(firsts, F.lit(1))
-                    out.append(F.when((k == "array") & first.isNotNull(), F.concat(F.lit(f"{ip}: "), first)))
-        return out
-
-    def typed(self, prefix: str, node: Node, path: tuple, numbers: str) -> Column:
-        if node.props is not None and node.main_types == ("object",):
-            return F.when(self.kind(prefix, path) == "object", F.struct(*[
-                self.typed(prefix, c, path + (c.name,), numbers).alias(c.name) for c in node.props]))
-        return typed(node, self.value(prefix, path), numbers)
-
-
-def with_valid_flag(df: DataFrame) -> DataFrame:
-    """Add ``valid`` (no reasons) as the output of a one-row generator.
-
-    A filter on a plain ``valid`` column would be pushed below the typing projection with
-    the whole validation expression substituted into it; a generator output cannot be
-    pushed past, so the validation is evaluated once per record.
-    """
-    return df.select("*", F.explode_outer(F.array(F.size("reasons") == 0)).alias("valid"))
-
-
-def _path_get(v: Column, path: tuple) -> Column:
-    """The VARIANT member at a chain of object keys; NULL when any step is absent."""
-    if all("'" not in k and "\\" not in k for k in path):
-        return F.try_variant_get(v, "$" + "".join(f"['{k}']" for k in path), "variant")
-    for k in path:
-        v = member(as_object(v), k)
-    return v
-
-
-def _pick(i: int):
-    return lambda a: a[i]
+    ids: dict[str, dict[Node, set[int]]] = {}
+    bare: dict[tuple[str, Node], set[str]] = {}
+    for s in streams:
+        for v in catalog.versions[s]:
+            for p in v.node.props or ():
+                ids.setdefault(p.name, {}).setdefault(p, set()).add(v.schema_id)
+        for p in catalog.table_node(s).props:
+            bare.setdefault((p.name, p), set()).add(s)
+
+    def governed(name: str, node: Node, schema_ids: set[int]) -> Column:
+        declared = F.coalesce(F.col("schema_id").isin(*sorted(schema_ids)), F.lit(False))
+        undeclared = bare.get((name, node))
+        return declared | (F.col("schema_id").isNull() & F.col("stream").isin(*sorted(undeclared))) if undeclared else declared
+
+    return {name: {node: governed(name, node, found) for node, found in nodes.items()} for name, nodes in ids.items()}
+
+
+class _Checked:
+    """Records with every declared value read once, their faults, and access to the values."""
+
+    def __init__(self, recs: DataFrame, catalog: SchemaCatalog, streams: list[str]):
+        self.rules = _rules(catalog, streams)
+        # Only records without a schema are matched by clean name; for all others the map is NULL.
+        entries = F.transform(F.map_entries(as_object(F.col("rec"))),
+                              lambda e: F.struct(clean_name_col(e["key"]).alias("key"), e["value"].alias("value")))
+        first = F.filter(entries, lambda e, i: F.array_position(entries["key"], e["key"]) == i + 1)
+        df = evaluated(recs, {"_by_clean_name": F.when(F.col("schema_id").isNull(), F.map_from_entries(first))})
+        self.columns: dict[tuple[str, ...], str] = {(name,): f"_v{i}" for i, name in enumerate(self.rules)}
+        top = {c: F.coalesce(at_path(F.col("rec"), path), F.try_element_at("_by_clean_name", F.lit(clean_name(path[0]))))
+               for path, c in self.columns.items()}
+        df = evaluated(df, top) if top else df
+        below = {}
+        for path in sorted({path for name, nodes in self.rules.items() for node in nodes for path in _paths(node, (name,))}):
+            self.columns[path] = f"_v{len(self.columns)}"
+            below[self.columns[path]] = at_path(F.col(self.columns[path[:1]]), path[1:])
+        df = evaluated(df, below) if below else df
+        strict = F.col("schema_id").isNotNull()
+        none = F.array().cast("array<string>")
+        found = [F.when(governed, faults(node, self.value(name), name, strict)).otherwise(none)
+                 for name, nodes in self.rules.items() for node, governed in nodes.items()]
+        is_object = F.coalesce(F.schema_of_variant("rec").startswith("OBJECT"), F.lit(False))
+        reasons = (F.when(~is_object, F.array(F.lit("record: type")))
+                    .when(F.col("stream").isNull(), F.array(F.lit("stream: missing")))
+                    .otherwise(F.array_sort(F.array_compact(F.concat(none, *found)))))
+        self.df = evaluated(df, {"reasons": reasons}).withColumn("valid", F.size("reasons") == 0)
+
+    def value(self, name: str):
+        return lambda path: F.col(self.columns[(name, *path)])
+
+
+def _paths(node: Node, path: tuple[str, ...]) -> list[tuple[str, ...]]:
+    """The paths of all properties below a node, outside arrays."""
+    return [q for p in node.props or () for q in [(*path, p.name), *_paths(p, (*path, p.name))]]
 
 
 def stream_records(recs: DataFrame, catalog: SchemaCatalog, stream: str, numbers: str = "decimal") -> DataFrame:
     """Records of one stream, typed to its declared columns, with ``reasons`` and ``valid``.
 
-    ``recs`` comes from :func:`with_schema`. The output keeps the envelope columns
-    (``feed``, ``line_no``, ``landed_at``, ``msg``, ``text``, ``rec``, ``schema_id``) and adds
-    one column per declared field (clean names) plus ``reasons`` (sorted ``'path: kind'``
-    strings) and ``valid``.
+    ``recs`` comes from :func:`with_schema`. The output keeps its columns and adds one column
+    per declared field (clean names) plus ``reasons`` (sorted ``'path: kind'`` strings) and
+    ``valid``.
     """
-    versions = catalog.versions.get(stream, ())
     table = catalog.table_node(stream)
     if table is None:
         raise ValueError(f"stream {stream!r} declares no schema")
-    base_cols = recs.columns
-    undeclared = relaxed(table)
-    slots = _Slots(recs.where(F.col("stream") == stream))
-    slots.build([("d", v.node) for v in versions] + [("u", undeclared)])
-
-    def reason_array(prefix: str, node: Node) -> Column:
-        cols = slots.faults(prefix, node)
-        return F.array_sort(F.array_compact(F.array(*cols))) if cols else F.array().cast("array<string>")
-
-    rec_is_obj = F.coalesce(json_kind(F.col("rec")) == "object", F.lit(False))
-    reasons_expr = F.when(~rec_is_obj, F.array(F.lit("record: type")))
-    for v in versions:
-        reasons_expr = reasons_expr.when(F.col("schema_id") == v.schema_id, reason_array("d", v.node))
-    reasons_expr = reasons_expr.otherwise(reason_array("u", undeclared))
-
+    checked = _Checked(recs.where(F.col("stream") == stream), catalog, [stream])
     typed_cols = []
     for p in table.props:
-        target = spark_type(p, numbers)
-        branches: dict[Node, list[int]] = {}
-        for v in versions:
-            vp = next((q for q in v.node.props or () if q.name == p.name), None)
-            if vp is not None:
-                branches.setdefault(vp, []).append(v.schema_id)
-        expr = F.when(F.col("schema_id").isNull(),
-                      slots.typed("u", undeclared.props[[q.name for q in undeclared.props].index(p.name)],
-                                  (p.name,), numbers).try_cast(target))
-        for vp, ids in branches.items():
-            expr = expr.when(F.col("schema_id").isin(*ids), slots.typed("d", vp, (p.name,), numbers).try_cast(target))
-        typed_cols.append(expr.alias(clean_name(p.name)))
-
-    out = slots.df.select(*base_cols, *typed_cols, reasons_expr.alias("reasons"))
-    return with_valid_flag(out)
+        alike: dict[Node, Column] = {}
+        for node, governed in checked.rules[p.name].items():
+            alike[relaxed(node)] = alike[relaxed(node)] | governed if relaxed(node) in alike else governed
+        values = [F.when(governed, typed(node, checked.value(p.name), numbers).try_cast(spark_type(p, numbers)))
+                  for node, governed in alike.items()]
+        typed_cols.append(F.coalesce(*values).alias(clean_name(p.name)))
+    return checked.df.select(*recs.columns, *typed_cols, "reasons", "valid")
 
 
 def validate_all(recs: DataFrame, catalog: SchemaCatalog) -> DataFrame:
-    """Every record checked against its own stream's rules in one projection over one scan.
+    """Every record checked against its own stream's rules in one pass. Adds ``reasons`` and ``valid``.
 
-    Adds ``reasons`` and ``valid``. Records of a stream that declares no schema anywhere
-    are valid when they are objects (their columns would be inferred); records without a
-    stream are invalid.
+    Records of a stream that declares no schema anywhere are valid when they are objects
+    (their columns would be inferred); records without a stream are invalid.
     """
-    base_cols = recs.columns
-    roots = []
-    streams = sorted(catalog.versions)
-    for s_ in streams:
-        roots += [("d", v.node) for v in catalog.versions[s_]]
-        roots.append(("u", relaxed(catalog.table_node(s_))))
-    slots = _Slots(recs)
-    slots.build(roots)
-
-    def reason_array(prefix: str, node: Node) -> Column:
-        cols = slots.faults(prefix, node)
-        return F.array_sort(F.array_compact(F.array(*cols))) if cols else F.array().cast("array<string>")
-
-    expr = (F.when(~F.coalesce(json_kind(F.col("rec")) == "object", F.lit(False)), F.array(F.lit("record: type")))
-             .when(F.col("stream").isNull(), F.array(F.lit("stream: missing"))))
-    for s_ in streams:
-        for v in catalog.versions[s_]:
-            expr = expr.when(F.col("schema_id") == v.schema_id, reason_array("d", v.node))
-        expr = expr.when(F.col("stream") == s_, reason_array("u", relaxed(catalog.table_node(s_))))
-    expr = expr.otherwise(F.array().cast("array<string>"))
-    out = slots.df.select(*base_cols, expr.alias("reasons"))
-    return with_valid_flag(out)
+    return _Checked(recs, catalog, sorted(catalog.versions)).df.select(*recs.columns, "reasons", "valid")

@@ -47,7 +47,7 @@ class Feed:
     @cached_property
     def records(self) -> DataFrame:
         """RECORD messages with the governing schema (``schema_id``, ``schema_keys``)."""
-        return with_schema(self.good)
+        return with_schema(self.good, self.lines)
 
     def stream(self, name: str, numbers: str = "decimal") -> DataFrame:
         """One stream's records typed to its declared columns, with ``reasons``/``valid``."""

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.functions.jsonvalues import string_value
+from lakeload.functions.evaluation import evaluated
+from lakeload.functions.jsonvalues import top_string
 
 MESSAGE_TYPES = ("SCHEMA", "RECORD", "STATE")
 DELIVERY = ["feed", "landed_at"]
@@ -38,20 +39,26 @@ def stripped_line(line: Column) -> Column:
 def envelope(lines: DataFrame) -> DataFrame:
     """Classify every line. Adds ``text``, ``msg`` (VARIANT), ``msg_type``, ``stream``,
     ``error`` and ``blank``; keeps the input columns. Blank lines are kept and flagged."""
-    text = stripped_line(F.col("line"))
+    df = evaluated(lines, {"text": stripped_line(F.col("line"))})
     # The parser stops after the first value; as the first of exactly two elements, a line can have no text after it.
-    df = lines.withColumn("text", text).withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit(",0]"))))
+    df = evaluated(df, {"_pair": F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit(",0]")))})
     alone = F.try_variant_get("_pair", "$[1]", "variant").isNotNull() & F.try_variant_get("_pair", "$[2]", "variant").isNull()
-    df = df.withColumn("msg", F.when(alone, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair")
+    df = evaluated(df, {"msg": F.when(alone, F.try_variant_get("_pair", "$[0]", "variant"))}).drop("_pair")
     is_obj = F.col("msg").isNotNull() & F.col("text").startswith("{")
-    msg_type = F.when(is_obj, string_value(F.try_variant_get(F.col("msg"), "$.type", "variant")))
-    stream = F.when(is_obj, string_value(F.try_variant_get(F.col("msg"), "$.stream", "variant")))
-    error = (F.when(~is_obj, "malformed")
-             .when(msg_type.isNull() | ~msg_type.isin(*MESSAGE_TYPES), "unknown_type"))
-    return (df.withColumn("blank", F.col("text") == "")
-              .withColumn("msg_type", msg_type)
-              .withColumn("stream", stream)
-              .withColumn("error", error))
+    df = evaluated(df, {"blank": F.col("text") == "", "_is_obj": is_obj,
+                        "msg_type": F.when(is_obj, top_string(F.col("msg"), "type")),
+                        "stream": F.when(is_obj, top_string(F.col("msg"), "stream"))})
+    error = (F.when(~F.col("_is_obj"), "malformed")
+             .when(F.col("msg_type").isNull() | ~F.col("msg_type").isin(*MESSAGE_TYPES), "unknown_type"))
+    return df.withColumn("error", error).drop("_is_obj")
+
+
+def may_be(message_type: str) -> Column:
+    """Whether a raw line can hold this message type: a cheap test that runs before any parsing.
+
+    The type can only be spelled differently with ``\\u`` escapes.
+    """
+    return F.col("line").contains(message_type) | F.col("line").contains("\\u")
 
 
 def scan_messages(lines: DataFrame) -> DataFrame:
@@ -75,7 +82,7 @@ def schema_messages(env: DataFrame) -> DataFrame:
     """SCHEMA messages with ``schema_json`` (compact, keys sorted at every level: the schema's
     identity), ``schema_text`` (compact, declaration order kept) and ``key_properties``."""
     sch = F.try_variant_get(F.col("msg"), "$.schema", "variant")
-    return (env.where(F.col("msg_type") == "SCHEMA")
+    return (env.where(may_be("SCHEMA") & (F.col("msg_type") == "SCHEMA"))
                .withColumn("schema_json", F.when(F.schema_of_variant(sch).startswith("OBJECT"), F.to_json(sch)))
                .withColumn("schema_text", F.get_json_object(F.col("text"), "$.schema"))
                .withColumn("key_properties",
@@ -84,5 +91,5 @@ def schema_messages(env: DataFrame) -> DataFrame:
 
 def state_messages(env: DataFrame) -> DataFrame:
     """STATE messages with ``state``: the value object as compact JSON, keys in original order."""
-    return (env.where(F.col("msg_type") == "STATE")
+    return (env.where(may_be("STATE") & (F.col("msg_type") == "STATE"))
                .withColumn("state", F.get_json_object(F.col("text"), "$.value")))
