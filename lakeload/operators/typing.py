@@ -12,6 +12,7 @@ executors as compiled Column expressions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -169,9 +170,13 @@ def stream_records(recs: DataFrame, catalog: SchemaCatalog, stream: str, numbers
 
 
 def validate_all(recs: DataFrame, catalog: SchemaCatalog) -> DataFrame:
-    """Every record checked against its own stream's rules in one pass. Adds ``reasons`` and ``valid``.
+    """Every record checked against its own stream's rules. Adds ``reasons`` and ``valid``.
 
-    Records of a stream that declares no schema anywhere are valid when they are objects
-    (their columns would be inferred); records without a stream are invalid.
+    Each stream is a pass of its own over ``recs``, which keeps the compiled code small, so
+    ``recs`` should be stored. Records of a stream that declares no schema anywhere are valid
+    when they are objects (their columns would be inferred); records without a stream are invalid.
     """
-    return _Checked(recs, catalog, sorted(catalog.versions)).df.select(*recs.columns, "reasons", "valid")
+    declared = F.coalesce(F.col("stream").isin(*catalog.versions), F.lit(False)) if catalog.versions else F.lit(False)
+    parts = [_Checked(recs.where(~declared), catalog, [])]
+    parts += [_Checked(recs.where(F.col("stream") == s), catalog, [s]) for s in sorted(catalog.versions)]
+    return reduce(DataFrame.unionByName, [p.df.select(*recs.columns, "reasons", "valid") for p in parts])

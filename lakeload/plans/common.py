@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.jsonvalues import as_object, member
 from lakeload.operators.typing import SchemaCatalog, collect_schemas, stream_records, with_schema
-from lakeload.sources.messages import envelope, read_table
+from lakeload.sources.messages import ORDER, envelope, read_table
 
 
 @dataclass
 class Feed:
-    """The landed feed of one folder, parsed lazily and shared by a job's steps."""
+    """The landed feed of one folder, or the given ``landed`` lines, parsed lazily and shared by a job's steps."""
 
     spark: SparkSession
     folder: str
+    landed: DataFrame | None = None
     _typed: dict = field(default_factory=dict)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "feed_lines")
+        return read_table(self.spark, self.folder, "feed_lines") if self.landed is None else self.landed
 
     @cached_property
     def env(self) -> DataFrame:
@@ -49,11 +50,17 @@ class Feed:
         """RECORD messages with the governing schema (``schema_id``, ``schema_keys``)."""
         return with_schema(self.good, self.lines)
 
+    @cached_property
+    def saved_records(self) -> DataFrame:
+        """The same records stored in the shared checkpoint folder, for jobs that pass over them more than once."""
+        ensure_checkpoint_dir(self.spark)
+        return self.records.select(*ORDER, "stream", "text", "rec", "schema_id").checkpoint(eager=True)
+
     def stream(self, name: str, numbers: str = "decimal") -> DataFrame:
         """One stream's records typed to its declared columns, with ``reasons``/``valid``."""
         key = (name, numbers)
         if key not in self._typed:
-            self._typed[key] = stream_records(self.records, self.catalog, name, numbers)
+            self._typed[key] = stream_records(self.__dict__.get("saved_records", self.records), self.catalog, name, numbers)
         return self._typed[key]
 
     def valid(self, name: str, numbers: str = "decimal") -> DataFrame:
@@ -65,7 +72,8 @@ class Feed:
         key = ("valid", name, numbers)
         if key not in self._typed:
             ensure_checkpoint_dir(self.spark)
-            self._typed[key] = self.stream(name, numbers).where(F.col("valid")).checkpoint(eager=True)
+            self._typed[key] = self.stream(name, numbers).where(F.col("valid")).drop(
+                "line", "blank", "error", "msg_type", "schema_keys", "reasons").checkpoint(eager=True)
         return self._typed[key]
 
     def columns(self, name: str) -> list[str]:

@@ -96,14 +96,6 @@ def state_bookmarks_per_feed(spark: SparkSession, folder: str) -> DataFrame:
     return st.groupBy("feed", "landed_at").agg(last).select("feed", "landed_at", "last.line_no", "last.state")
 
 
-def latest_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The bookmark to resume from: the last STATE message in landing order."""
-    f = Feed(spark, folder)
-    st = state_messages(f.good)
-    last = st.agg(F.max(F.struct(*ORDER, "state")).alias("last"))
-    return last.where(F.col("last").isNotNull()).select("last.state", "last.feed", "last.line_no", "last.landed_at")
-
-
 def records_between_states(spark: SparkSession, folder: str) -> DataFrame:
     """Records between consecutive bookmarks of each delivery: the commit batches of a resumable load."""
     f = Feed(spark, folder)
@@ -240,12 +232,11 @@ def infer_records(spark: SparkSession, folder: str) -> DataFrame:
 def variant_schema_to_spark(s):
     """Rewrite a merged VARIANT schema (``OBJECT<a: BIGINT>``) as a Spark type string.
 
-    Integers stay bigint; integers with fractions widen to decimal(38,18); any exponent
+    Integers stay bigint; with fractions, or beyond 64 bits, they widen to decimal(38,18); any exponent
     among numbers gives double; null-only and mixed kinds give string.
     """
     rules = [
         (r"`", ""),
-        (r"DECIMAL\(\d+,0\)", "BIGINT"),
         (r"DECIMAL\(\d+,\d+\)", "decimal(38,18)"),
         (r"\bOBJECT<", "struct<"),
         (r"\bARRAY<", "array<"),
@@ -275,7 +266,7 @@ def records_missing_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_valid_records(f: Feed) -> DataFrame:
     """Valid records of every keyed stream with ``key_json``; records missing a key are dropped."""
-    parts = []
+    parts, _ = [], f.saved_records
     for s in f.keyed_streams():
         keys = f.key_properties(s)
         v = f.valid(s).where(keys_present(F.col("rec"), keys))
@@ -359,27 +350,13 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per stream: records read, loaded and quarantined, so that nothing is lost silently."""
     f = Feed(spark, folder)
-    v = validate_all(f.records, f.catalog)
+    v = validate_all(f.saved_records, f.catalog)
     return (v.groupBy("stream")
              .agg(F.count(F.lit(1)).alias("read"),
                   F.sum(F.when(F.col("valid"), 1).otherwise(0)).cast("long").alias("loaded"),
                   F.sum(F.when(F.col("valid"), 0).otherwise(1)).cast("long").alias("quarantined")))
 
 
-def quarantine(f: Feed) -> DataFrame:
-    """Every non-blank line that does not load, with its stream and a reason."""
-    bad = (f.messages.where(F.col("error").isNotNull())
-           .select("feed", "line_no", "landed_at", "stream", F.col("error").alias("reason")))
-    invalid = (validate_all(f.records, f.catalog).where(~F.col("valid"))
-               .select("feed", "line_no", "landed_at", "stream", F.lit("invalid").alias("reason")))
-    return bad.unionByName(invalid)
-
-
-def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine of a validating load of every stream: each line not loaded, with a reason."""
-    return quarantine(Feed(spark, folder))
-
-
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts holding an outsized share (about 1% or more) of valid orders.
 

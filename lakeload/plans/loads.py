@@ -23,9 +23,10 @@ from lakeload.functions.rawjson import text_map_col
 from lakeload.operators.flatten import flatten
 from lakeload.operators.maps import apply_map, parse_maps
 from lakeload.plans.common import Feed
+from lakeload.plans.landing import BOOKMARKS, QUARANTINE, load, table_name
 from lakeload.sinks.tables import (
     ConformError, append, conform, ensure_table, new_database, quote, read_back, refresh, table_path, widens)
-from lakeload.sources.messages import ORDER, read_table, state_messages
+from lakeload.sources.messages import ORDER, read_table
 
 log = logging.getLogger(__name__)
 
@@ -75,13 +76,29 @@ def complete(df: DataFrame, columns: list[str]) -> DataFrame:
 def load_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship load: valid orders into table ``orders`` partitioned by status.
 
-    Invalid records are quarantined with reasons (see ``load_with_quarantine``); after the
-    write commits, the latest bookmark is what a resumed load starts from.
+    Lines that do not load go to table ``quarantine`` with their reasons; once both are
+    written, the latest bookmark goes to table ``bookmarks``.
     """
-    f = Feed(spark, folder)
-    batch = complete(typed_valid(f, "orders"), ORDER_COLUMNS)
-    name = write_table(batch, "orders", ["status"])
-    return read_back(spark, name, ORDER_COLUMNS)
+    database, _ = new_database(spark)
+    load(Feed(spark, folder), database, {"orders": ["status"]}, ["orders"])
+    return complete(spark.table(table_name(database, "orders")), ORDER_COLUMNS)
+
+
+def load_everything(spark: SparkSession, folder: str) -> str:
+    """Load every stream into a new database and return its name."""
+    database, _ = new_database(spark)
+    load(Feed(spark, folder), database, {})
+    return database
+
+
+def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """A validating load of every stream; returns each line that did not load, with a reason."""
+    return spark.table(table_name(load_everything(spark, folder), QUARANTINE)).select("feed", "line_no", "landed_at", "stream", "reason")
+
+
+def latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The bookmark to resume from after every stream has been loaded: the last STATE message."""
+    return spark.table(table_name(load_everything(spark, folder), BOOKMARKS))
 
 
 def record_metadata(spark: SparkSession, folder: str, loaded_at: dt.datetime = LOAD_TIME) -> DataFrame:
@@ -131,7 +148,7 @@ def map_streams(spark: SparkSession, folder: str) -> DataFrame:
     passing = [s for s in sorted(f.catalog.versions) if s not in dropped and s not in copies]
     changed = [s for s in passing if maps.get(s)]
     elsewhere = [*dropped, *copies, *changed]
-    passed = validate_all(f.records, f.catalog).where(F.col("valid"))
+    passed = validate_all(f.saved_records, f.catalog).where(F.col("valid"))
     parts = [(passed.where(~F.col("stream").isin(*elsewhere)) if elsewhere else passed).select("stream")]
     for s in changed:
         parts.append(apply_map(f.valid(s), maps[s]).select(F.lit(s).alias("stream")))

@@ -75,7 +75,7 @@ def ensure_table(df: DataFrame, table: str, partition_by: list[str] | None = Non
         raise ValueError(f"partition column(s) {missing} not in the batch's columns {df.columns}")
     if partition_by and len(partition_by) == len(df.columns):
         raise ValueError("a table cannot be partitioned by all of its columns")
-    w = df.limit(0).write.format("parquet").mode("errorifexists")
+    w = spark.createDataFrame([], df.schema).write.format("parquet").mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if path:
@@ -145,6 +145,21 @@ def append(df: DataFrame, table: str) -> None:
     conformed.write.insertInto(table, overwrite=False)
 
 
+BATCH = "_batch"
+
+
+def replace_batch(df: DataFrame, table: str, partition_by: list[str], path: str, batch: int) -> None:
+    """Write a numbered batch into its own partitions, in place of what the same batch wrote before.
+
+    A batch that is repeated must hold the same rows, as a restarted stream's does.
+    """
+    spark = df.sparkSession
+    df = df.withColumn(BATCH, F.lit(batch).cast("long"))
+    ensure_table(df, table, [*partition_by, BATCH], path)
+    rows = conform(df, spark.table(table).schema).hint("rebalance", *[F.col(quote(c)) for c in [*partition_by, BATCH]])
+    rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+
+
 def refresh(spark: SparkSession, table: str) -> None:
     """Drop cached metadata and file listings so other writers' rows become visible."""
     spark.catalog.refreshTable(table)
