@@ -149,15 +149,16 @@ BATCH = "_batch"
 
 
 def replace_batch(df: DataFrame, table: str, partition_by: list[str], path: str, batch: int) -> None:
-    """Write a numbered batch into its own partitions, in place of what the same batch wrote before.
-
-    A batch that is repeated must hold the same rows, as a restarted stream's does.
-    """
+    """Write a numbered batch in place of all that the same batch wrote before; other batches stay."""
     spark = df.sparkSession
-    df = df.withColumn(BATCH, F.lit(batch).cast("long"))
-    ensure_table(df, table, [*partition_by, BATCH], path)
-    rows = conform(df, spark.table(table).schema).hint("rebalance", *[F.col(quote(c)) for c in [*partition_by, BATCH]])
-    rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    ensure_table(df.withColumn(BATCH, F.lit(batch).cast("long")), table, [BATCH, *partition_by], path)
+    target = spark.table(table).drop(BATCH).schema
+    rows = conform(df, target)
+    if partition_by:
+        rows = rows.hint("rebalance", *[F.col(quote(c)) for c in partition_by])
+    # The fixed leading partition limits the overwrite to this batch, whatever the session's overwrite mode.
+    spec = ", ".join([f"{BATCH} = {int(batch)}", *map(quote, partition_by)])
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {{rows}}", rows=rows)
 
 
 def refresh(spark: SparkSession, table: str) -> None:

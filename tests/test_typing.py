@@ -67,3 +67,17 @@ def test_records_before_any_schema_convert_by_clean_name(spark):
     rows = stream_records(with_schema(env), collect_schemas(env), "s").orderBy("line_no").collect()
     assert [(r.line_no, r.schema_id is None, r.valid, r.n) for r in rows] == [(1, True, False, None), (3, False, True, 5)]
     assert rows[0].reasons == ["n: type"]
+
+
+def test_zero_fractions_are_no_integers_and_array_paths_report_once(spark):
+    # Made-up lines: one number written with a zero fraction, and two faulty items in one array.
+    declared = ('{"type":"object","properties":{"n":{"type":"integer"},"lines":{"type":"array","items":{"type":"object",'
+                '"required":["q"],"properties":{"q":{"type":"integer"},"p":{"type":["number","null"]}}}}}}')
+    lines = ['{"type":"SCHEMA","stream":"s","schema":' + declared + '}',
+             '{"type":"RECORD","stream":"s","record":{"n":5.0,"lines":[]}}',
+             '{"type":"RECORD","stream":"s","record":{"n":5,"lines":[{"q":"1","p":"x"},{"p":1},{"q":null}]}}',
+             '{"type":"RECORD","stream":"s","record":{"n":5,"lines":[{"q":1,"p":1.50}]}}']
+    env = messages(feed_frame(spark, lines))
+    rows = stream_records(with_schema(env), collect_schemas(env), "s").orderBy("line_no").collect()
+    assert [r.reasons for r in rows] == [["n: type"], ["lines[].p: type", "lines[].q: type"], []]
+    assert rows[2].lines[0].p == Decimal("1.5")
