@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.jsonvalues import as_object, json_kind, member
 from lakeload.functions.names import clean_name_col
 from lakeload.functions.rawjson import raw_member_col
-from lakeload.operators.ranges import latest_marker, prefix_sum
+from lakeload.operators.ranges import DEFAULT_BIN_WIDTH, latest_marker, prefix_sum
 from lakeload.operators.typing import validate_all
 from lakeload.plans.common import Feed, key_json, keys_present
 from lakeload.sources.messages import DELIVERY, ORDER, read_table, scan_messages as _scan
@@ -108,29 +108,29 @@ def records_between_states(spark: SparkSession, folder: str) -> DataFrame:
 
 def uncommitted_tail(spark: SparkSession, folder: str) -> DataFrame:
     """Per committed file and setting: the commit position and the RECORD lines still to load."""
-    f = Feed(spark, folder)
     commits = (read_table(spark, folder, "load_commits").groupBy("config_id", "feed")
-               .agg(F.max("last_line_no").alias("committed_line_no"),
-                    F.max("committed_at").alias("last_committed_at")))
-    per_line = (f.good.where(F.col("msg_type") == "RECORD")
-                .groupBy("feed", "line_no").agg(F.count(F.lit(1)).alias("n")))
-    j = commits.join(per_line, (commits.feed == per_line.feed) & (per_line.line_no > commits.committed_line_no), "left")
-    return (j.groupBy(commits.config_id, commits.feed, "committed_line_no", "last_committed_at")
-             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("remaining_records")))
+               .agg(F.max("last_line_no").alias("committed_line_no"), F.max("committed_at").alias("last_committed_at")))
+    return records_after(commits, Feed(spark, folder).good.where(F.col("msg_type") == "RECORD"))
 
 
-def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """For every setting with commits: the RECORD lines it must still load, past its bookmarks."""
-    f = Feed(spark, folder)
-    commits = read_table(spark, folder, "load_commits")
-    configs = read_table(spark, folder, "load_configs")
-    pos = commits.groupBy("config_id", "feed").agg(F.max("last_line_no").alias("committed"))
-    streams = (configs.join(commits.select("config_id").distinct(), "config_id")
-               .select("config_id", F.explode("streams").alias("stream")).distinct())
-    recs = f.good.where(F.col("msg_type") == "RECORD").select("feed", "line_no", "landed_at", "stream")
-    j = recs.join(F.broadcast(streams), "stream").join(pos, ["config_id", "feed"], "left")
-    return (j.where(F.col("committed").isNull() | (F.col("line_no") > F.col("committed")))
-             .select("config_id", "feed", "line_no", "landed_at", "stream"))
+def records_after(commits: DataFrame, records: DataFrame, bin_width: int = DEFAULT_BIN_WIDTH) -> DataFrame:
+    """``commits`` with ``remaining_records``: how many records of its file follow ``committed_line_no``.
+
+    Only the lines around a commit are compared one by one. Later ones are counted by bins of
+    line numbers, so a large file brings a row for each bin to its commits.
+    """
+    def bin_of(line: str) -> Column:
+        return F.floor(F.col(line) / bin_width)
+
+    placed = commits.withColumn("bin", bin_of("committed_line_no"))
+    lines = records.groupBy("feed", bin_of("line_no").alias("bin"), "line_no").agg(F.count("*").alias("n"))
+    near = placed.join(lines, ["feed", "bin"]).where("line_no > committed_line_no")
+    bins = records.groupBy("feed", bin_of("line_no").alias("later")).agg(F.count("*").alias("n"))
+    far = placed.join(bins, "feed").where("later > bin")
+    found = [c.select("config_id", "feed", "committed_line_no", "last_committed_at", "n")
+             for c in (near, far, placed.withColumn("n", F.lit(0).cast("long")))]
+    return (found[0].union(found[1]).union(found[2]).groupBy("config_id", "feed", "committed_line_no", "last_committed_at")
+            .agg(F.sum("n").alias("remaining_records")))
 
 
 def schema_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,11 +22,12 @@ from lakeload.functions.partitioning import add_partition_columns, days, hours,
 from lakeload.functions.rawjson import text_map_col
 from lakeload.operators.flatten import flatten
 from lakeload.operators.maps import apply_map, parse_maps
-from lakeload.plans.common import Feed
-from lakeload.plans.landing import BOOKMARKS, QUARANTINE, load, table_name
+from lakeload.plans.common import Feed, ensure_checkpoint_dir
+from lakeload.plans.landing import BOOKMARKS, QUARANTINE, load, put, table_name
 from lakeload.sinks.tables import (
-    ConformError, append, conform, ensure_table, new_database, quote, read_back, refresh, table_path, widens)
-from lakeload.sources.messages import ORDER, read_table
+    ConformError, append, conform, ensure_table, new_database, quote, read_back, refresh, replace_rows,
+    replace_sources, table_path, widens)
+from lakeload.sources.messages import ORDER, read_table, state_messages
 
 log = logging.getLogger(__name__)
 
@@ -101,6 +102,34 @@ def latest_state(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table_name(load_everything(spark, folder), BOOKMARKS))
 
 
+def load_rest(f: Feed, commits: DataFrame, configs: DataFrame, database: str) -> None:
+    """Write the records that each interrupted setting has still to load, then its new bookmarks.
+
+    ``commits`` holds the bookmarks of earlier loads, and ``configs`` the settings' streams. Table
+    ``resumed`` takes the records, and ``load_commits`` one bookmark for each setting and file that
+    had any: the file's last STATE. A load that stops before then resumes from the old bookmarks.
+    """
+    committed = commits.groupBy("config_id", "feed").agg(F.max("last_line_no").alias("committed"))
+    streams = (configs.join(commits.select("config_id").distinct(), "config_id")
+               .select("config_id", F.explode("streams").alias("stream")).distinct())
+    records = f.good.where(F.col("msg_type") == "RECORD").select("feed", "line_no", "landed_at", "stream", "text")
+    rest = (records.join(streams, "stream").join(committed, ["config_id", "feed"], "left")
+            .where(F.col("committed").isNull() | (F.col("line_no") > F.col("committed")))
+            .select("config_id", "feed", "line_no", "landed_at", "stream", "text"))
+    put(rest, database, "resumed")
+    loaded = f.spark.table(table_name(database, "resumed")).select("config_id", "feed").distinct()
+    last = state_messages(f.good).groupBy("feed").agg(F.max(F.struct("line_no", "landed_at", "state")).alias("last"))
+    put(loaded.join(last, "feed").select("config_id", "feed", F.col("last.line_no").alias("last_line_no"), "last.state"),
+        database, "load_commits")
+
+
+def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads restarted from their bookmarks: the lines that each setting still had to load."""
+    database, _ = new_database(spark)
+    load_rest(Feed(spark, folder), read_table(spark, folder, "load_commits"), read_table(spark, folder, "load_configs"), database)
+    return spark.table(table_name(database, "resumed")).select("config_id", "feed", "line_no", "landed_at", "stream")
+
+
 def record_metadata(spark: SparkSession, folder: str, loaded_at: dt.datetime = LOAD_TIME) -> DataFrame:
     """Loaded orders stamped with extraction time, load time and source position."""
     f = Feed(spark, folder)
@@ -359,14 +388,16 @@ def latest_version(df: DataFrame, key: str, order: list) -> DataFrame:
     return df.groupBy(key).agg(w).select(key, *[F.col("_w")[c].alias(c) for c in cols])
 
 
+def keep_latest_accounts(spark: SparkSession, table: str) -> None:
+    """Overwrite an accounts table that repeated appends left with several versions of an id by the latest ones."""
+    latest = latest_version(spark.table(table), "id", [F.col("updated_at").alias("_o1"), F.col("_loaded_at").alias("_o2")])
+    replace_rows(latest, table)
+
+
 def snapshot_dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The append-only accounts table repaired to one row per id, the latest version."""
-    snap = read_table(spark, folder, "account_snapshot").select(*ACCOUNT_COLUMNS)
-    dedup = latest_version(snap, "id", [F.col("updated_at").alias("_o1"), F.col("_loaded_at").alias("_o2")])
-    dedup = dedup.select(*ACCOUNT_COLUMNS)
-    database, _ = new_database(spark)
-    name = f"`{database}`.`accounts`"
-    dedup.write.format("parquet").mode("overwrite").option("path", table_path(spark, database, "accounts")).saveAsTable(name)
+    name = _snapshot_table(spark, folder)
+    keep_latest_accounts(spark, name)
     return read_back(spark, name, ACCOUNT_COLUMNS)
 
 
@@ -383,38 +414,39 @@ def upsert_accounts(existing: DataFrame, incoming: DataFrame, loaded_at) -> Data
     both = ex.unionByName(inc)
     order = [F.col("updated_at").alias("_o1"), F.col("_src").alias("_o2"), F.col("_la").alias("_o3"),
              F.col("_fd").alias("_o4"), F.col("_ln").alias("_o5"), F.col("_loaded_at").alias("_o6")]
-    return latest_version(both.drop(), "id", order).select(*ACCOUNT_COLUMNS)
+    return latest_version(both, "id", order).select(*ACCOUNT_COLUMNS)
 
 
 def upsert_accounts_by_key(spark: SparkSession, folder: str, loaded_at: dt.datetime = LOAD_TIME) -> DataFrame:
     """Valid feed accounts merged into the accounts table by id, one row per id."""
     f = Feed(spark, folder)
-    snap = read_table(spark, folder, "account_snapshot")
-    merged = upsert_accounts(snap, _incoming_accounts(f), load_time_literal(loaded_at))
-    database, _ = new_database(spark)
-    name = f"`{database}`.`accounts`"
-    merged.write.format("parquet").mode("overwrite").option("path", table_path(spark, database, "accounts")).saveAsTable(name)
+    name = _snapshot_table(spark, folder)
+    merged = upsert_accounts(spark.table(name), _incoming_accounts(f), load_time_literal(loaded_at))
+    replace_rows(merged, name)
     return read_back(spark, name, ACCOUNT_COLUMNS)
 
 
-def reload_feed_idempotent(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders loaded so that reloading a file replaces its earlier rows (dynamic partition overwrite)."""
-    f = Feed(spark, folder)
-    from lakeload.operators.typing import stream_records
+def load_deliveries(f: Feed, database: str) -> str:
+    """Load orders delivery by delivery; each replaces its file's earlier rows. Returns the table's name.
 
-    # Restrict the records before typing: a join above the typed projection would make the
-    # optimizer propagate constraints through every typed expression.
-    latest = f.lines.groupBy("feed").agg(F.max("landed_at").alias("landed_at"))
-    recs = f.records.join(latest, ["feed", "landed_at"], "left_semi")
-    batch = complete(stream_records(recs, f.catalog, "orders").where(F.col("valid")), ORDER_COLUMNS + ["feed"])
+    First deliveries of all files are loaded together, then all second ones, and so on.
+    """
+    name = table_name(database, "orders")
+    nth = F.row_number().over(Window.partitionBy("feed").orderBy("landed_at")).alias("nth")
+    deliveries = f.lines.select("feed", "landed_at").distinct().select("feed", "landed_at", nth).checkpoint(eager=True)
+    orders = f.valid("orders")
+    for n in range(1, (deliveries.agg(F.max("nth")).first()[0] or 0) + 1):
+        now = deliveries.where(F.col("nth") == n)
+        batch = complete(orders.join(now, ["feed", "landed_at"], "left_semi"), ORDER_COLUMNS + ["feed"])
+        replace_sources(batch, now, "feed", name, table_path(f.spark, database, "orders"))
+    return name
+
+
+def reload_feed_idempotent(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders loaded so that a file landed again replaces its earlier rows instead of adding to them."""
     database, _ = new_database(spark)
-    path = table_path(spark, database, "orders")
-    (batch.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("feed").parquet(path))
-    name = f"`{database}`.`orders`"
-    spark.catalog.createTable(name, path=path, source="parquet")
-    spark.catalog.recoverPartitions(name)
-    return read_back(spark, name, ORDER_COLUMNS + ["feed"])
+    ensure_checkpoint_dir(spark)
+    return read_back(spark, load_deliveries(Feed(spark, folder), database), ORDER_COLUMNS + ["feed"])
 
 
 def create_table(spark: SparkSession, folder: str) -> DataFrame:

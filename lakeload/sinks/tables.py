@@ -161,6 +161,48 @@ def replace_batch(df: DataFrame, table: str, partition_by: list[str], path: str,
     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT * FROM {{rows}}", rows=rows)
 
 
+def replace_rows(df: DataFrame, table: str) -> None:
+    """Put ``df`` in place of all rows of an unpartitioned table, which ``df`` may read itself.
+
+    The rows go to a new folder, and the table moves there once they are complete: a write that
+    fails leaves the table as it was.
+    """
+    spark = df.sparkSession
+    path = f"{work_folder(spark)}/rows-{uuid.uuid4().hex}"
+    conform(df, spark.table(table).schema).write.parquet(path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    refresh(spark, table)
+
+
+SOURCE_GROUP = "_source_group"
+SOURCE_GROUPS = 64
+
+
+def replace_sources(df: DataFrame, sources: DataFrame, source: str, table: str, path: str) -> None:
+    """Put ``df`` in place of the earlier rows of ``sources``, a table of the loaded files' names in column ``source``.
+
+    Files share a fixed number of partitions by their names' hashes, and only partitions that hold
+    a loaded file are written anew. A file without rows in ``df`` loses those that it had.
+    """
+    spark = df.sparkSession
+    group = F.pmod(F.xxhash64(source), F.lit(SOURCE_GROUPS)).cast("int")
+    rows = df.withColumn(SOURCE_GROUP, group)
+    ensure_table(rows, table, [SOURCE_GROUP], path)
+    loaded = sources.select(source).distinct()
+    touched = [r[0] for r in loaded.select(group).distinct().collect()]  # at most SOURCE_GROUPS numbers
+    kept = spark.table(table).where(F.col(SOURCE_GROUP).isin(touched)).join(loaded, source, "left_anti")
+    # A table cannot be written by a plan that reads it.
+    rows = conform(kept.unionByName(rows), spark.table(table).schema).checkpoint(eager=True)
+    (rows.hint("rebalance", F.col(SOURCE_GROUP)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SOURCE_GROUP).parquet(path))
+    filled = {r[0] for r in rows.select(SOURCE_GROUP).distinct().collect()}
+    for emptied in sorted(set(touched) - filled):
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({SOURCE_GROUP} = {emptied}) SELECT * FROM {{none}}",
+                  none=rows.drop(SOURCE_GROUP).limit(0))
+    spark.catalog.recoverPartitions(table)
+    refresh(spark, table)
+
+
 def refresh(spark: SparkSession, table: str) -> None:
     """Drop cached metadata and file listings so other writers' rows become visible."""
     spark.catalog.refreshTable(table)
