@@ -197,7 +197,10 @@ def flatten_all_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_lines_exploded(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per order line item with its position and exact amount."""
+    """One row per order line item with its position and exact amount.
+
+    An amount of 10**20 or more is NULL; its quantity and price are there to tell.
+    """
     f = Feed(spark, folder)
     v = typed_valid(f, "orders").select("order_id", F.posexplode("lines").alias("line_index", "item"))
     return v.select("order_id", F.col("line_index").cast("int"), F.col("item.sku").alias("sku"),
@@ -206,14 +209,17 @@ def order_lines_exploded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_amount(qty: Column, price: Column) -> Column:
-    """A bigint times a decimal(38,18) without rounding; an amount that decimal(38,18) cannot hold is an error.
+    """A bigint times a decimal(38,18) without rounding; NULL for an amount that decimal(38,18) cannot hold.
 
-    Whole and fractional parts are multiplied apart, as Spark would round the full product.
+    Whole and fractional parts are multiplied apart and joined as text, as Spark would round both
+    the full product and the sum of its parts.
     """
-    count = qty.cast("decimal(19,0)")
-    whole = F.when(price < 0, F.ceil(price)).otherwise(F.floor(price)).cast("decimal(18,0)")
-    fraction = (price % F.lit(1).cast("decimal(1,0)")).cast("decimal(18,18)")
-    return ((count * whole).cast("decimal(37,18)") + (count * fraction).cast("decimal(37,18)")).cast("decimal(38,18)")
+    count, value, one = F.abs(qty.cast("decimal(19,0)")), F.abs(price), F.lit(1).cast("decimal(1,0)")
+    part = (count * (value % one).cast("decimal(18,18)")).cast("decimal(38,18)")
+    whole = F.try_add(F.try_multiply(count, F.floor(value).cast("decimal(20,0)")), F.floor(part).cast("decimal(19,0)"))
+    digits = F.substring((part % one + one).cast("string"), 3, 18)
+    sign = F.when((qty < 0) != (price < 0), "-").otherwise("")
+    return F.concat(sign, whole.cast("string"), F.lit("."), digits).try_cast("decimal(38,18)")
 
 
 def mask_personal_fields(spark: SparkSession, folder: str) -> DataFrame:

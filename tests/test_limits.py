@@ -23,13 +23,15 @@ def test_a_line_is_one_object_and_nothing_else(spark):
     assert got == {1: None, 2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed", 6: "malformed", 8: None}
 
 
-@pytest.mark.parametrize("qty, price", [(2_000_000_000, "12.345678901234567891"), (-3, "0.000000000000000001"), (9_223_372_036_854_775_807, "1.5"), (7, "-2.75"), (None, "1")])
+@pytest.mark.parametrize("qty, price", [(2_000_000_000, "12.345678901234567891"), (-3, "0.000000000000000001"), (9_223_372_036_854_775_807, "1.5"), (7, "-2.75"), (None, "1"),
+                                        (1, "77511488210909360877.476712000000000001"), (7, "77511488210909360877.476712"), (-9_223_372_036_854_775_808, "-99999999999999999999.9")])
 def test_amounts_are_exact(spark, qty, price):
     row = spark.createDataFrame([(qty, Decimal(price))], "q long, p decimal(38,18)").select(exact_amount(F.col("q"), F.col("p"))).first()
     import decimal
 
     with decimal.localcontext(prec=60):
-        assert row[0] == (None if qty is None else qty * Decimal(price))
+        amount = None if qty is None else qty * Decimal(price)
+        assert row[0] == (None if amount is None or abs(amount) >= 10**20 else amount)
 
 
 def test_csv_fields_of_any_length(spark):
