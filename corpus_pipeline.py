@@ -24,8 +24,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
-    return keep_one_of_each(docs)
+    """Keep one document of every group of near copies: 80 % of all 5-word shingles in common."""
+    return keep_one_of_each(docs, percent=80, words=5)
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ put similar documents into common buckets. Links are confirmed on full shingle s
 3. A family's texts meet in blocks of bounded size, every two of its blocks once. A block
    compares whole sets and returns the links that connect its documents, never all pairs.
 
-A pair of similarity 0.85 shares no bucket with a probability of about 4 in 10 million.
+The lower the limit, the shorter the bands: a pair at the limit shares no bucket with a
+probability of less than one in a million.
 """
 
 from __future__ import annotations
@@ -27,14 +28,20 @@ from lakeload.llm.encoding import balanced
 from lakeload.llm.shingles import Shingler, mix
 from lakeload.llm.storage import Workspace
 
-PERMUTATIONS, BANDS, ROWS = 64, 25, 5
+PERMUTATIONS = 64
 GROUP_BYTES = 1_000_000
 #: Most shingles and documents that a block of a family has, on average.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 500
 
 
-def band_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Bucket keys, a row for each set and a column for each band; ``sizes`` cut ``hashes`` into sets."""
+def band_rows(percent: int) -> int:
+    """The most signature values in a band with which hardly any pair of ``percent`` % similarity is missed."""
+    missed = lambda rows: (1 - (percent / 100) ** rows) ** (2 * PERMUTATIONS // rows)
+    return max((rows for rows in range(1, 9) if missed(rows) < 1e-6), default=1)
+
+
+def band_keys(hashes: np.ndarray, sizes: np.ndarray, rows: int) -> np.ndarray:
+    """Bucket keys, a row for each set and a column for each band of ``rows`` values; ``sizes`` cut ``hashes`` into sets."""
     random = np.random.default_rng(8_128)
     factors, shifts = random.integers(0, 2**63, (2, PERMUTATIONS), dtype=np.uint64)
     starts = np.cumsum(sizes) - sizes
@@ -44,10 +51,10 @@ def band_keys(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         permuted ^= permuted >> np.uint64(32)
         signature[:, 2 * k] = np.minimum.reduceat(permuted, starts)
         signature[:, 2 * k + 1] = np.maximum.reduceat(permuted, starts)
-    keys = np.empty((len(sizes), BANDS), np.uint64)
-    for band in range(BANDS):
+    keys = np.empty((len(sizes), 2 * PERMUTATIONS // rows), np.uint64)
+    for band in range(keys.shape[1]):
         key = np.full(len(sizes), band, np.uint64)
-        for value in signature[:, band * ROWS:(band + 1) * ROWS].T:
+        for value in signature[:, band * rows:(band + 1) * rows].T:
             key = mix(key * np.uint64(31) + value)
         keys[:, band] = key
     return keys.view(np.int64)
@@ -100,7 +107,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 3, key: str
             full = np.flatnonzero(sizes)
             bands: list[np.ndarray | None] = [None] * len(sets)
             if len(full):
-                for k, row in zip(full.tolist(), band_keys(np.concatenate(sets), sizes[full]), strict=True):
+                for k, row in zip(full.tolist(), band_keys(np.concatenate(sets), sizes[full], band_rows(percent)), strict=True):
                     bands[k] = row
             same = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
