@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,15 +53,23 @@ def schema_id_col(schema_json: Column) -> Column:
     return F.xxhash64(schema_json)
 
 
-def collect_schemas(env: DataFrame) -> SchemaCatalog:
-    """Collect the distinct declared schemas of every stream (small, bounded)."""
+def declared_schemas(env: DataFrame) -> DataFrame:
+    """The distinct declared schemas of every stream (small, bounded), each with its first place."""
     sm = schema_messages(env).where(F.col("stream").isNotNull() & F.col("schema_json").isNotNull())
-    rows = (sm.groupBy("stream", "schema_json")
+    return (sm.groupBy("stream", "schema_json")
               .agg(F.min(F.struct(*ORDER)).alias("first"),
                    F.min_by("schema_text", F.struct(*ORDER)).alias("schema_text"),
                    F.max_by("key_properties", F.struct(*ORDER)).alias("key_properties"))
-              .withColumn("schema_id", schema_id_col(F.col("schema_json")))
-              .collect())
+              .withColumn("schema_id", schema_id_col(F.col("schema_json"))))
+
+
+def collect_schemas(env: DataFrame) -> SchemaCatalog:
+    """The catalog of all schemas that ``env`` declares."""
+    return schema_catalog(declared_schemas(env).collect())
+
+
+def schema_catalog(rows: list[Row]) -> SchemaCatalog:
+    """The catalog of collected rows of :func:`declared_schemas`."""
     by_stream: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: (r["first"]["landed_at"], r["first"]["feed"], r["first"]["line_no"])):
         by_stream.setdefault(r["stream"], []).append(
