@@ -25,6 +25,8 @@ MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
 #: Bytes of an archive that one task reads, by default.
 SPLIT_BYTES = 32 << 20
+#: What record ids made from a page's key begin with.
+PAGE = "urn:page:"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
@@ -167,15 +169,17 @@ def read_archives(archives: DataFrame, folder: str, split_bytes: int = SPLIT_BYT
 def archive_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Records for pages: the smallest key of equal payloads responds, the others revisit it.
 
-    A null page is an empty payload. Rows that repeat the smallest key all respond. Rows with a
-    null key get no record, as nothing could tell them apart.
+    A null page is an empty payload. Rows that repeat the smallest key all respond. Pages with a
+    null key get a generated record id; they revisit a page with a key, if one has their payload.
     """
     payload = F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8")
-    rows = pages.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(url).alias("uri"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("uri"), payload.alias("payload"), F.sha1(payload).alias("sha1"))
     first = rows.groupBy("sha1").agg(F.min("key").alias("first"), F.count("*").alias("copies")).where("copies > 1").select("sha1", "first")
-    name = lambda column: F.concat(F.lit("urn:page:"), column.cast("string"))
+    name = lambda column: F.concat(F.lit(PAGE), column.cast("string"))
+    later = F.col("key").isNull() | (F.col("first") < F.col("key"))
     return rows.join(first, "sha1", "left").select(
-        name(F.col("key")).alias("record_id"), "uri", "payload", F.when(F.col("first") < F.col("key"), name(F.col("first"))).alias("refers_to"))
+        F.coalesce(name(F.col("key")), F.concat(F.lit("urn:uuid:"), F.expr("uuid()"))).alias("record_id"), "uri", "payload",
+        F.when(later, name(F.col("first"))).alias("refers_to"))
 
 
 def pages_through_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,5 +189,5 @@ def pages_through_archives(spark: SparkSession, folder: str) -> DataFrame:
     listed = new_path(spark, "archive-list")
     written.write.parquet(listed)
     records = read_archives(spark.read.schema(written.schema).parquet(listed), out, with_payload=False)
-    page = lambda column: F.substring_index(column, ":", -1).cast("long")
+    page = lambda column: F.when(column.startswith(PAGE), F.substring_index(column, ":", -1).cast("long"))
     return records.select(page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", page(F.col("refers_to")).alias("refers_to"))
