@@ -121,10 +121,15 @@ class Members:
 
 
 def parse_record(member: bytes) -> dict:
-    """A record's fields; a revisit has its original's payload length and digest but no payload."""
+    """A record's fields; a revisit has its original's payload length and digest but no payload.
+
+    The payload of an HTTP record is what follows its HTTP headers, that of any other its whole block.
+    """
     header, _, rest = member.partition(b"\r\n\r\n")
     fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in header.decode("utf-8", "replace").split("\r\n")[1:])}
-    http, _, payload = rest[:int(fields["content-length"])].partition(b"\r\n\r\n")
+    block = rest[:int(fields["content-length"])]
+    is_http = fields.get("content-type", "").partition(";")[0].strip().lower() == "application/http"
+    http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
     kind = fields["warc-type"]
     length = len(payload)
     if kind == "revisit":

@@ -1,6 +1,6 @@
 """Pages written to web archives and read back."""
 
-from lakeload.llm.warc import pages_through_archives, payload_digest
+from lakeload.llm.warc import pages_through_archives, parse_record, payload_digest
 
 
 def test_pages_without_a_key_are_archived_too(spark, tmp_path):
@@ -10,3 +10,15 @@ def test_pages_without_a_key_are_archived_too(spark, tmp_path):
     got = sorted(map(tuple, pages_through_archives(spark, str(tmp_path)).collect()), key=str)
     assert got == sorted([(1, 4, same, "response", None), (2, 4, same, "revisit", 1), (None, 4, same, "revisit", 1),
                           (None, 3, own, "response", None), (None, 3, own, "response", None)], key=str)
+
+
+def test_only_http_records_have_http_headers():
+    def read(kind, content_type, block):
+        return parse_record(b"WARC/1.1\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:x:1>\r\nContent-Type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+                            % (kind, content_type, len(block), block))
+
+    text = b"First paragraph.\r\n\r\nSecond paragraph."
+    for kind, content_type in [(b"conversion", b"text/plain"), (b"resource", b"text/html"), (b"warcinfo", b"application/warc-fields")]:
+        record = read(kind, content_type, text)
+        assert (record["payload"], record["payload_bytes"], record["payload_digest"]) == (text, len(text), payload_digest(text))
+    assert read(b"response", b"Application/HTTP; msgtype=response", b"HTTP/1.1 200 OK\r\n\r\n" + text)["payload"] == text
