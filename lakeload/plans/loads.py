@@ -570,7 +570,8 @@ def run_all_load_configs(spark: SparkSession, folder: str) -> DataFrame:
     A setting loads its streams (``shipments`` is the CSV entity), applies its stream maps,
     flattens and cleans names, lands all streams in one table (union by name), checks its
     partition spec before writing, creates the table and appends. A failed setting writes
-    nothing. Typed streams are shared across settings, so each stream is typed once.
+    nothing; one that needs records of a stream without a declared schema fails, too. Typed
+    streams are shared across settings, so each stream is typed once.
     """
     from lakeload.functions.partitioning import UnknownPartitionColumn, parse_spec, resolve_source
     from lakeload.operators.maps import fan_in, map_streams as apply_stream_maps
@@ -594,6 +595,13 @@ def run_all_load_configs(spark: SparkSession, folder: str) -> DataFrame:
         for name, spec in maps.items():
             if spec and spec.get("source") and spec["source"] not in streams and spec["source"] in f.catalog.versions:
                 streams[spec["source"]] = raw_named(f, spec["source"])
+        needed = {s for s in cfg["streams"] or [] if maps.get(s, {}) is not None} | {m["source"] for m in maps.values() if m and m.get("source")}
+        if missing := sorted(needed - set(streams)):
+            untyped = f.good.where((F.col("msg_type") == "RECORD") & F.col("stream").isin(*missing)).select("stream").distinct().collect()
+            if untyped:
+                log.warning("setting %s failed: no schema declared for %s", cfg["config_id"], sorted(r["stream"] for r in untyped))
+                results.append((cfg["config_id"], cfg["table_name"], "failed", None))
+                continue
         mapped = apply_stream_maps(streams, maps)
         mapped = {k: v for k, v in mapped.items() if k in (cfg["streams"] or []) or (maps.get(k) or {}).get("source")}
         depth = cfg["flatten_max_depth"]
