@@ -23,6 +23,8 @@ from lakeload.functions.names import clean_name
 
 _SPEC = re.compile(r"^\s*(years|months|days|hours|bucket|truncate)\s*\((.*)\)\s*$", re.IGNORECASE)
 _SUFFIX = {"years": "year", "months": "month", "days": "day", "hours": "hour", "bucket": "bucket", "truncate": "trunc"}
+#: What the names of derived partition columns end in, after the column that they come from.
+DERIVED = (*_SUFFIX.values(), "key", "trunc_key")
 
 # Spark's hash(a, b) is Murmur3 chained from seed 42; this int hashes to 0 from seed 42,
 # so hash(this, v) is Murmur3 of v from seed 0.
@@ -163,21 +165,37 @@ def transform_column(spec: PartitionSpec, df: DataFrame, source: str) -> Column:
     return truncate(spec.param, c, dtype)
 
 
+def exact_key(value: Column) -> Column:
+    """Text as a partition value that tells an empty string from NULL, which partition folders don't."""
+    return F.concat(F.lit("="), value)
+
+
+def from_exact_key(key: Column) -> Column:
+    """The text behind an exact key."""
+    return F.substr(key, F.lit(2))
+
+
 class UnknownPartitionColumn(ValueError):
     """A partition spec names a column the batch does not have."""
 
 
-def add_partition_columns(df: DataFrame, specs: list[str]) -> tuple[DataFrame, list[str]]:
-    """Add the derived columns of a partition spec; return the frame and partition columns."""
+def add_partition_columns(df: DataFrame, specs: list[str], exact: bool = False) -> tuple[DataFrame, list[str]]:
+    """Add the derived columns of a partition spec; return the frame and partition columns.
+
+    With ``exact``, partitions by text are named by its :func:`exact_key`, in a column that ends in ``_key``.
+    """
     parts = []
     for text in specs or []:
         spec = parse_spec(text)
         source = resolve_source(spec, df.columns)
         if source is None:
             raise UnknownPartitionColumn(f"partition spec {text!r} names a column the batch lacks")
-        if spec.transform is None:
+        column, value = spec.column, transform_column(spec, df, source)
+        if exact and spec.transform in (None, "truncate") and isinstance(df.schema[source].dataType, T.StringType):
+            column, value = f"{column}_key", exact_key(value)
+        elif spec.transform is None:
             parts.append(source)
             continue
-        df = df.withColumn(spec.column, transform_column(spec, df, source))
-        parts.append(spec.column)
+        df = df.withColumn(column, value)
+        parts.append(column)
     return df, parts

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeload.functions.jsonvalues import as_object, json_kind, member
 from lakeload.functions.names import clean_name_col
 from lakeload.functions.rawjson import raw_member_col
+from lakeload.operators.inference import merged_kinds, record_kinds, simple_type, type_json, type_name, widest
 from lakeload.operators.ranges import DEFAULT_BIN_WIDTH, latest_marker, prefix_sum
 from lakeload.operators.typing import validate_all
 from lakeload.plans.common import Feed, key_json, keys_present
@@ -222,35 +223,24 @@ def clean_column_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_records(spark: SparkSession, folder: str) -> DataFrame:
     """A column type for every top-level field of every stream, inferred from the values alone."""
-    f = Feed(spark, folder)
-    recs = f.good.where(F.col("msg_type") == "RECORD").withColumn("rec", F.try_variant_get("msg", "$.record", "variant"))
-    agg = (_record_fields(recs).groupBy("stream", "field")
-           .agg(F.schema_of_variant_agg("value").alias("vschema")))
-    return agg.select("stream", "field", variant_schema_to_spark(F.col("vschema")).alias("spark_type"))
+    fields = record_kinds(Feed(spark, folder).good).select("stream", F.explode(as_object(F.col("kinds"))).alias("field", "value"))
+    return fields.groupBy("stream", "field").agg(merged_kinds(F.col("value")).alias("kinds")).select("stream", "field", type_name("kinds").alias("spark_type"))
+
+
+def schema_widening_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """One type for every field of every stream that takes what each delivery alone would infer."""
+    return widened_types(Feed(spark, folder).good)
 
 
-def variant_schema_to_spark(s):
-    """Rewrite a merged VARIANT schema (``OBJECT<a: BIGINT>``) as a Spark type string.
+def widened_types(messages: DataFrame) -> DataFrame:
+    """``stream, field, spark_type``: the types inferred for each delivery, merged until they take every delivery.
 
-    Integers stay bigint; with fractions, or beyond 64 bits, they widen to decimal(38,18); any exponent
-    among numbers gives double; null-only and mixed kinds give string.
+    A delivery's types are those of a table made from it alone. Merging them in any order gives the same result.
     """
-    rules = [
-        (r"`", ""),
-        (r"DECIMAL\(\d+,\d+\)", "decimal(38,18)"),
-        (r"\bOBJECT<", "struct<"),
-        (r"\bARRAY<", "array<"),
-        (r"\bBIGINT\b", "bigint"),
-        (r"\bDOUBLE\b|\bFLOAT\b", "double"),
-        (r"\bBOOLEAN\b", "boolean"),
-        (r"\bSTRING\b|\bVOID\b|\bVARIANT\b", "string"),
-        (r": ", ":"),
-        (r", ", ","),
-    ]
-    out = s
-    for pat, rep in rules:
-        out = F.regexp_replace(out, pat, rep)
-    return out
+    fields = record_kinds(messages).select(*DELIVERY, "stream", F.explode(as_object(F.col("kinds"))).alias("field", "value"))
+    each = fields.groupBy(*DELIVERY, "stream", "field").agg(merged_kinds(F.col("value")).alias("kinds"))
+    kinds = each.select("stream", "field", "kinds").distinct().withColumn("type", type_json("kinds"))
+    return widest(kinds, ["stream", "field"]).select("stream", "field", simple_type("type").alias("spark_type"))
 
 
 def records_missing_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.functions.jsonvalues import rfc3339_timestamp, top_string
-from lakeload.functions.names import clean_name, clean_names
-from lakeload.functions.partitioning import add_partition_columns, days, hours, months, years
+from lakeload.functions.jsonvalues import as_object, rfc3339_timestamp, top_string
+from lakeload.functions.names import clean_name_col, clean_names
+from lakeload.functions.partitioning import add_partition_columns, days, from_exact_key, hours, months, years
 from lakeload.functions.rawjson import text_map_col
 from lakeload.operators.flatten import flatten
+from lakeload.operators.inference import filled, merged_kinds, record_kinds, type_json, type_of_json
 from lakeload.operators.maps import apply_map, parse_maps
 from lakeload.plans.common import Feed, ensure_checkpoint_dir
 from lakeload.plans.landing import BOOKMARKS, QUARANTINE, load, put, table_name
@@ -258,14 +259,14 @@ def partition_time_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_partitioned(f: Feed, stream: str, specs: list[str], table: str, df: DataFrame | None = None) -> tuple[str, list[str]]:
-    spark = f.spark
     batch = df if df is not None else typed_valid(f, stream).select(*f.columns(stream))
-    batch, parts = add_partition_columns(batch, specs)
+    batch, parts = add_partition_columns(batch, specs, exact=True)
     return write_table(batch, table, parts), parts
 
 
 def _partition_counts(spark: SparkSession, name: str, parts: list[str]) -> DataFrame:
-    return spark.table(name).groupBy(*[quote(p) for p in parts]).agg(F.count(F.lit(1)).alias("rows"))
+    counts = spark.table(name).groupBy(*[quote(p) for p in parts]).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.select(*[from_exact_key(F.col(quote(p))).alias(p.removesuffix("_key")) if p.endswith("_key") else quote(p) for p in parts], "rows")
 
 
 def _config_specs(spark, folder, config_id, default):
@@ -524,15 +525,10 @@ def sequential_batch_conform(spark: SparkSession, folder: str, stream: str = "pa
     changes after creation, so every later decision depends only on the first schema and all
     deliveries are judged in parallel; only distinct pairs of type strings reach the driver.
     """
-    from lakeload.functions.jsonvalues import as_object
-    from lakeload.functions.names import clean_name_col
-    from lakeload.plans.feed_reports import variant_schema_to_spark
-
     f = Feed(spark, folder)
-    recs = (f.good.where((F.col("msg_type") == "RECORD") & (F.col("stream") == stream))
-            .select("feed", "landed_at", F.explode(as_object(F.try_variant_get("msg", "$.record", "variant"))).alias("field", "value")))
+    recs = record_kinds(f.good.where(F.col("stream") == stream)).select("feed", "landed_at", F.explode(as_object(F.col("kinds"))).alias("field", "value"))
     types = (recs.groupBy("feed", "landed_at", clean_name_col(F.col("field")).alias("column"))
-             .agg(variant_schema_to_spark(F.schema_of_variant_agg("value")).alias("dtype")))
+             .agg(merged_kinds(F.col("value")).alias("kinds")).select("feed", "landed_at", "column", type_json("kinds").alias("dtype")))
     batches = f.good.where((F.col("msg_type") == "RECORD") & (F.col("stream") == stream)).select("feed", "landed_at").distinct()
     first = batches.agg(F.min(F.struct("landed_at", "feed")).alias("b")).collect()[0]["b"]
     if first is None:
@@ -540,7 +536,7 @@ def sequential_batch_conform(spark: SparkSession, folder: str, stream: str = "pa
     table = types.where((F.col("feed") == first["feed"]) & (F.col("landed_at") == F.lit(first["landed_at"])))
     table = table.select("column", F.col("dtype").alias("table_dtype"))
     pairs = (types.join(F.broadcast(table), "column").select("dtype", "table_dtype").distinct().collect())
-    compat = [(p["dtype"], p["table_dtype"], _type_widens(spark, p["dtype"], p["table_dtype"])) for p in pairs]
+    compat = [(p["dtype"], p["table_dtype"], widens(filled(type_of_json(p["dtype"])), filled(type_of_json(p["table_dtype"])))) for p in pairs]
     compat_df = spark.createDataFrame(compat, "dtype string, table_dtype string, ok boolean")
     judged = (types.join(F.broadcast(table), "column", "left")
                    .join(F.broadcast(compat_df), ["dtype", "table_dtype"], "left")
@@ -555,15 +551,6 @@ def sequential_batch_conform(spark: SparkSession, folder: str, stream: str = "pa
                            F.when(is_first, F.lit(None).cast("string")).otherwise(F.col("reason")).alias("reason")))
 
 
-def _type_widens(spark: SparkSession, src: str, dst: str) -> bool:
-    from pyspark.sql.types import _parse_datatype_string
-
-    try:
-        return widens(_parse_datatype_string(src), _parse_datatype_string(dst))
-    except Exception:
-        return src == dst
-
-
 def run_all_load_configs(spark: SparkSession, folder: str) -> DataFrame:
     """Run every load setting against the landed feed and CSV exports; report each outcome.
 

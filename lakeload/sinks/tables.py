@@ -1,4 +1,4 @@
-"""Catalog tables written with Spark's Parquet data source.
+"""Catalog tables written with Spark's file data sources, Parquet by default.
 
 Tables are external (explicit path) tables in the session catalog, created on first use
 from a batch's schema and appended to afterwards. A later batch is conformed to the
@@ -14,8 +14,11 @@ session an error).
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +47,11 @@ def new_database(spark: SparkSession, prefix: str = "lakeload") -> tuple[str, st
     return name, location
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under the work folder that no other run uses."""
+    return f"{work_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -52,12 +60,44 @@ def table_path(spark: SparkSession, database: str, table: str) -> str:
     return f"{work_folder(spark)}/{database}.db/{table}"
 
 
+@dataclass(frozen=True)
+class Destination:
+    """Where a load puts its tables: catalog, database, folder and file format, all of the user's choice.
+
+    ``names`` maps streams to table names. Other streams get their own name with ``_`` for characters that
+    table names can't have; names that would then clash, ignoring case, end in a hash of the stream's
+    name. Without ``path``, tables lie where their database does.
+    """
+
+    database: str
+    catalog: str = "spark_catalog"
+    path: str | None = None
+    file_format: str = "parquet"
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def full_name(self, table: str) -> str:
+        return ".".join(map(quote, (self.catalog, self.database, table)))
+
+    def tables(self, streams: list[str], taken: tuple[str, ...] = ()) -> dict[str, str]:
+        """The table name of each stream; none is one of ``taken``."""
+        plain = {s: self.names.get(s) or re.sub(r"\W", "_", s, flags=re.ASCII) or "_" for s in streams}
+        used = [n.lower() for n in plain.values()] + [n.lower() for n in taken]
+        clash = {s for s, n in plain.items() if s not in self.names and (used.count(n.lower()) > 1 or (n != s and not re.fullmatch(r"\w+", s, re.ASCII)))}
+        return {s: f"{n}_{uuid.uuid5(uuid.NAMESPACE_URL, s).hex[:8]}" if s in clash else n for s, n in plain.items()}
+
+    def put(self, rows: DataFrame, table: str) -> None:
+        """Append rows to a table, created if absent."""
+        path = f"{self.path.rstrip('/')}/{table}" if self.path else None
+        ensure_table(rows, self.full_name(table), [], path, self.file_format)
+        append(rows, self.full_name(table))
+
+
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
 def ensure_table(df: DataFrame, table: str, partition_by: list[str] | None = None,
-                 path: str | None = None) -> bool:
+                 path: str | None = None, file_format: str = "parquet") -> bool:
     """Create ``table`` with ``df``'s schema (no rows) unless it exists. Returns True if created.
 
     An existing table keeps its schema and partitioning; a different requested spec is
@@ -75,7 +115,7 @@ def ensure_table(df: DataFrame, table: str, partition_by: list[str] | None = Non
         raise ValueError(f"partition column(s) {missing} not in the batch's columns {df.columns}")
     if partition_by and len(partition_by) == len(df.columns):
         raise ValueError("a table cannot be partitioned by all of its columns")
-    w = spark.createDataFrame([], df.schema).write.format("parquet").mode("errorifexists")
+    w = spark.createDataFrame([], df.schema).write.format(file_format).mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if path:
@@ -168,7 +208,7 @@ def replace_rows(df: DataFrame, table: str) -> None:
     fails leaves the table as it was.
     """
     spark = df.sparkSession
-    path = f"{work_folder(spark)}/rows-{uuid.uuid4().hex}"
+    path = new_folder(spark, "rows")
     conform(df, spark.table(table).schema).write.parquet(path)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     refresh(spark, table)
