@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.jsonvalues import as_object, member
 from lakeload.operators.typing import SchemaCatalog, collect_schemas, stream_records, with_schema
+from lakeload.sinks.tables import ensure_checkpoint_dir
 from lakeload.sources.messages import ORDER, envelope, read_table
 
 
@@ -87,16 +88,6 @@ class Feed:
         return [s for s in sorted(self.catalog.versions) if self.key_properties(s)]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make the session's checkpoint folder (``spark.checkpoint.dir``) the context's one."""
-    from lakeload.sinks.tables import work_folder
-
-    folder = work_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
-    return folder
-
-
 def key_json(rec: Column, keys: tuple[str, ...]) -> Column:
     """Compact JSON array of a record's key values, in key-property order."""
     obj = as_object(rec)

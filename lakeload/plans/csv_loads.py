@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.plans.common import ensure_checkpoint_dir
 from lakeload.plans.loads import write_table
-from lakeload.sinks.tables import quote, read_back
+from lakeload.sinks.tables import new_database, quote, read_back
 from lakeload.sources.csv_export import records, with_headers
 from lakeload.sources.messages import read_table
 
@@ -23,18 +24,30 @@ def well_formed(data: DataFrame, columns: list[str] = SHIPMENT_COLUMNS) -> DataF
     return ok.select("file", "record_no", *[F.get("fields", F.array_position("header", F.lit(c)).cast("int") - 1).alias(c) for c in columns])
 
 
-def csv_malformed_rows(spark: SparkSession, folder: str) -> DataFrame:
+def malformed(data: DataFrame) -> DataFrame:
     """Records whose field count differs from the header's, with where they start."""
-    d = _data(spark, folder)
-    return (d.where(F.size("fields") != F.size("header"))
-             .select("file", "record_no", "first_line_no", F.size("fields").cast("int").alias("fields")))
+    return (data.where(F.size("fields") != F.size("header"))
+            .select("file", "record_no", "first_line_no", F.size("fields").cast("int").alias("fields")))
+
+
+def csv_malformed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All exports' records whose field count differs from their header's."""
+    return malformed(_data(spark, folder))
+
+
+def load_shipments(data: DataFrame, database: str) -> None:
+    """Append well-formed records to table ``shipments``, by depot, and list the others in ``malformed_shipments``."""
+    ensure_checkpoint_dir(data.sparkSession)
+    data = data.checkpoint(eager=True)
+    write_table(well_formed(data).select(*SHIPMENT_COLUMNS), "shipments", ["depot"], database)
+    write_table(malformed(data), "malformed_shipments", [], database)
 
 
 def load_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Shipments exports loaded into a table partitioned by depot, values kept as strings."""
-    batch = well_formed(_data(spark, folder)).select(*SHIPMENT_COLUMNS)
-    name = write_table(batch, "shipments", ["depot"])
-    return read_back(spark, name, SHIPMENT_COLUMNS)
+    database, _ = new_database(spark)
+    load_shipments(_data(spark, folder), database)
+    return read_back(spark, f"`{database}`.`shipments`", SHIPMENT_COLUMNS)
 
 
 def typed_shipments(rows: DataFrame) -> DataFrame:

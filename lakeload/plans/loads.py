@@ -353,7 +353,8 @@ def _snapshot_table(spark: SparkSession, folder: str) -> str:
     return write_table(snap, "accounts", [])
 
 
-def _incoming_accounts(f: Feed) -> DataFrame:
+def incoming_accounts(f: Feed) -> DataFrame:
+    """Valid accounts records in the columns of the accounts table, with their place in the feed."""
     v = typed_valid(f, "accounts")
     return v.select("id", "full_name", F.col("e-mail").alias("email"), F.col("Signup_Date").alias("signup_date"),
                     "balance", "tier", "updated_at", *ORDER)
@@ -363,7 +364,7 @@ def append_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Feed accounts appended to the accounts table by column name; an incompatible batch is rejected."""
     f = Feed(spark, folder)
     name = _snapshot_table(spark, folder)
-    batch_a = _incoming_accounts(f).drop(*ORDER)
+    batch_a = incoming_accounts(f).drop(*ORDER)
     append(batch_a, name)
     batch_b = typed_valid(f, "accounts").select(*f.columns("accounts")).withColumnsRenamed(
         {"e-mail": "email", "Signup_Date": "signup_date"})
@@ -428,7 +429,7 @@ def upsert_accounts_by_key(spark: SparkSession, folder: str, loaded_at: dt.datet
     """Valid feed accounts merged into the accounts table by id, one row per id."""
     f = Feed(spark, folder)
     name = _snapshot_table(spark, folder)
-    merged = upsert_accounts(spark.table(name), _incoming_accounts(f), load_time_literal(loaded_at))
+    merged = upsert_accounts(spark.table(name), incoming_accounts(f), load_time_literal(loaded_at))
     replace_rows(merged, name)
     return read_back(spark, name, ACCOUNT_COLUMNS)
 
