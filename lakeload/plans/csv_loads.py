@@ -66,10 +66,16 @@ def typed_shipments(rows: DataFrame) -> DataFrame:
         money("unit_price").alias("unit_price"), money("line_total").alias("line_total"), "note")
 
 
-def csv_typed_shipments(spark: SparkSession, folder: str) -> DataFrame:
+def shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """All well-formed shipments, typed."""
     return typed_shipments(well_formed(_data(spark, folder)))
 
 
+def csv_typed_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed shipments as a report."""
+    return shipments(spark, folder)
+
+
 def csv_depot_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per depot: records, total units and exact total value."""
     t = typed_shipments(well_formed(_data(spark, folder)))

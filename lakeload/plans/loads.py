@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.functions.exactsums import exact_product
 from lakeload.functions.jsonvalues import as_object, rfc3339_timestamp, top_string
 from lakeload.functions.names import clean_name_col, clean_names
 from lakeload.functions.partitioning import add_partition_columns, days, from_exact_key, hours, months, years
@@ -53,7 +54,7 @@ def raw_named(f: Feed, stream: str) -> DataFrame:
     return f.valid(stream).select(*[F.col(quote(c)).alias(r) for c, r in zip(cols, raw)])
 
 
-def write_table(df: DataFrame, table: str, partition_by: list[str] | None, database: str | None = None) -> str:
+def write_table(df: DataFrame, table: str, partition_by: list[str] | None = None, database: str | None = None) -> str:
     """Create ``table`` in a fresh database if absent and append ``df``; return its name."""
     spark = df.sparkSession
     if database is None:
@@ -198,29 +199,12 @@ def flatten_all_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_lines_exploded(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per order line item with its position and exact amount.
-
-    An amount of 10**20 or more is NULL; its quantity and price are there to tell.
-    """
+    """One row per order line item with its position and exact amount, rounded to six decimals."""
     f = Feed(spark, folder)
     v = typed_valid(f, "orders").select("order_id", F.posexplode("lines").alias("line_index", "item"))
     return v.select("order_id", F.col("line_index").cast("int"), F.col("item.sku").alias("sku"),
                     F.col("item.qty").alias("qty"), F.col("item.unit_price").alias("unit_price"),
-                    exact_amount(F.col("item.qty"), F.col("item.unit_price")).alias("amount"))
-
-
-def exact_amount(qty: Column, price: Column) -> Column:
-    """A bigint times a decimal(38,18) without rounding; NULL for an amount that decimal(38,18) cannot hold.
-
-    Whole and fractional parts are multiplied apart and joined as text, as Spark would round both
-    the full product and the sum of its parts.
-    """
-    count, value, one = F.abs(qty.cast("decimal(19,0)")), F.abs(price), F.lit(1).cast("decimal(1,0)")
-    part = (count * (value % one).cast("decimal(18,18)")).cast("decimal(38,18)")
-    whole = F.try_add(F.try_multiply(count, F.floor(value).cast("decimal(20,0)")), F.floor(part).cast("decimal(19,0)"))
-    digits = F.substring((part % one + one).cast("string"), 3, 18)
-    sign = F.when((qty < 0) != (price < 0), "-").otherwise("")
-    return F.concat(sign, whole.cast("string"), F.lit("."), digits).try_cast("decimal(38,18)")
+                    exact_product(F.col("item.qty"), F.col("item.unit_price")).alias("amount"))
 
 
 def mask_personal_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """Values at and beyond the sizes where loads used to lose data. All records are made up."""
 
+import decimal
 import json
+import random
 from decimal import Decimal
 
 import pytest
 from conftest import feed_frame
 from pyspark.sql import functions as F
 
+from lakeload.functions.exactsums import exact_product, exact_sum, rounded
 from lakeload.operators.typing import collect_schemas, stream_records, with_schema
 from lakeload.plans import feed_reports
 from lakeload.plans.csv_loads import well_formed
-from lakeload.plans.loads import exact_amount
 from lakeload.sinks.tables import append, ensure_table, new_database, table_path
 from lakeload.sources.csv_export import split_fields
 from lakeload.sources.messages import envelope, scan_messages
@@ -23,15 +25,27 @@ def test_a_line_is_one_object_and_nothing_else(spark):
     assert got == {1: None, 2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed", 6: "malformed", 8: None}
 
 
-@pytest.mark.parametrize("qty, price", [(2_000_000_000, "12.345678901234567891"), (-3, "0.000000000000000001"), (9_223_372_036_854_775_807, "1.5"), (7, "-2.75"), (None, "1"),
-                                        (1, "77511488210909360877.476712000000000001"), (7, "77511488210909360877.476712"), (-9_223_372_036_854_775_808, "-99999999999999999999.9")])
-def test_amounts_are_exact(spark, qty, price):
-    row = spark.createDataFrame([(qty, Decimal(price))], "q long, p decimal(38,18)").select(exact_amount(F.col("q"), F.col("p"))).first()
-    import decimal
-
-    with decimal.localcontext(prec=60):
-        amount = None if qty is None else qty * Decimal(price)
-        assert row[0] == (None if amount is None or abs(amount) >= 10**20 else amount)
+def as_reported(amount):
+    """An exact amount rounded once to six decimals, or None if it is too large for the column."""
+    return None if abs(amount) >= 10**32 else amount.quantize(Decimal("0.000001"), decimal.ROUND_HALF_UP)
+
+
+def test_amounts_are_exact_and_rounded_once(spark):
+    r = random.Random(1)
+    prices = [Decimal(x) for x in ("12.345678901234567891", "0.000000000000000001", "77511488210909360877.476712000000000001", "99999999999999999999.999999999999999999",
+                                   "0.0000005", "0.000000499999999999", "1.9999995", "2.5", "0")]
+    prices += [Decimal(r.randrange(10**38)).scaleb(-18, decimal.Context(prec=60)) / 10**r.randrange(30) for _ in range(200)]
+    with decimal.localcontext(prec=100):
+        prices = [sign * p.quantize(Decimal("1e-18")) for p in prices for sign in (1, -1)]
+        rows = [(n, q, p) for n, p in enumerate(prices) for q in (1, -3, 0, 2_000_000_000, 2**63 - 1, -2**63)]
+        amounts = spark.createDataFrame(rows, "n int, q long, p decimal(38,18)")
+        for row in amounts.select("q", "p", exact_product(F.col("q"), F.col("p")).alias("amount")).collect():
+            assert row.amount == as_reported(row.q * row.p), row
+        whole, rest = exact_sum(F.col("p"))
+        found = amounts.groupBy((F.col("n") % 17).alias("g")).agg(whole.alias("w"), rest.alias("r")).select("g", rounded(F.col("w"), F.col("r")).alias("total")).collect()
+        assert {x.g: x.total for x in found} == {g: as_reported(sum(p for n, _, p in rows if n % 17 == g)) for g in range(17)}
+    nothing = spark.createDataFrame([(None, Decimal(1)), (1, None)], "q long, p decimal(38,18)")
+    assert [x[0] for x in nothing.select(exact_product(F.col("q"), F.col("p"))).collect()] == [None, None]
 
 
 def test_csv_fields_of_any_length(spark):
