@@ -13,9 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 
 from lakeload.llm.encoding import tokenizer_file
-from lakeload.llm.token_table import STORED, encoded, texts
+from lakeload.llm.token_table import encoded, stored_type, texts
 
 #: Tokens that a task packs at a time.
 BLOCK_TOKENS = 4_000_000
@@ -74,28 +75,31 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, width: int = 2048, end_id: in
 
     Columns: ``row_id``; ``keys`` and ``starts`` (each segment's document, and the document's
     tokens before it); ``segment_ends`` (cumulative lengths, from 0); ``ids`` and
-    ``positions`` (``width`` little-endian unsigned 16-bit numbers each; positions start
-    again at 0 with every segment; the padding after the last segment is 0 in both).
+    ``positions`` (``width`` little-endian unsigned numbers each, of 16 bits, or of 32 if the vocabulary or
+    ``width`` needs them; positions start again at 0 with every segment; the padding after the
+    last segment is 0 in both).
 
     Every document is closed by ``end_id``, so null and empty texts take one token; longer
     documents than ``width`` are cut, losing nothing. Repeated keys are separate documents;
     an empty table gives no rows. Other columns of ``docs`` are ignored.
     """
     kind = docs.schema[key].dataType.simpleString()
+    stored = max(stored_type(tokenizer, end_id), np.dtype("<u2" if width <= 1 << 16 else "<u4"), key=lambda t: t.itemsize)
+    key_type = to_arrow_type(docs.schema[key].dataType)
 
     def emit(block: list[tuple[object, int, np.ndarray]], first: int) -> pa.RecordBatch:
         columns: list[list] = [[] for _ in range(6)]
         for n, row in enumerate(best_fit([len(ids) for *_, ids in block], width)):
             pieces = [block[k] for k in row]
             ends = np.cumsum([0, *(len(ids) for *_, ids in pieces)]).astype(np.int32)
-            matrix = np.zeros((2, width), STORED)
+            matrix = np.zeros((2, width), stored)
             for a, b, (_, _, ids) in zip(ends, ends[1:], pieces, strict=False):
                 matrix[0, a:b], matrix[1, a:b] = ids, np.arange(b - a)
             values = (first + n, [p[0] for p in pieces], [p[1] for p in pieces], ends, matrix[0].tobytes(), matrix[1].tobytes())
             for column, value in zip(columns, values, strict=True):
                 column.append(value)
         return pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.int64()), pa.array(columns[1]), pa.array(columns[2], pa.list_(pa.int64())),
+            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.list_(key_type)), pa.array(columns[2], pa.list_(pa.int64())),
              pa.array(columns[3], pa.list_(pa.int32())), pa.array(columns[4], pa.binary()), pa.array(columns[5], pa.binary())],
             names=["row_id", "keys", "starts", "segment_ends", "ids", "positions"])
 
@@ -105,8 +109,8 @@ def pack_best_fit(docs: DataFrame, tokenizer: str, width: int = 2048, end_id: in
         row_id = TaskContext.get().partitionId() << 33
         block: list[tuple[object, int, np.ndarray]] = []
         held = 0
-        for keys, stored in encoded(batches, tokenizer, end_id):
-            for doc, ids in zip(keys.to_pylist(), stored, strict=True):
+        for keys, found in encoded(batches, tokenizer, end_id, stored):
+            for doc, ids in zip(keys.to_pylist(), found, strict=True):
                 for start in range(0, len(ids), width):
                     block.append((doc, start, ids[start:start + width]))
                     held += len(block[-1][2])

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 #: How byte-level BPE cuts a text before merging: contractions, words, numbers, signs, spaces.
 BYTE_LEVEL_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Runs of white space beyond this length exceed what the faster library can match.
+LONG_RUN = 100_000
 #: A single space between two visible characters always starts a new cut, so no token crosses it.
 SAFE_SPACE = re.compile(r"(?<=[\w.,;:!?]) (?=\w)")
 
@@ -44,24 +46,34 @@ class Encoder:
             import tiktoken
 
             special = {t["content"]: t["id"] for t in settings["added_tokens"]}
+            self._path, self._whole = path, None
             self._by_rank = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_CUTS, mergeable_ranks=ranks, special_tokens=special)
         else:
-            from tokenizers import Tokenizer
-
-            self._whole = Tokenizer.from_file(path)
-            self._whole.no_truncation()
-            self._whole.no_padding()
+            self._whole = _library_tokenizer(path)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
         if self.splits_at_spaces:
             for text in texts:
-                yield self._by_rank.encode_to_numpy(text, allowed_special="all")
+                if len(text) > LONG_RUN and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_RUN:
+                    self._whole = self._whole or _library_tokenizer(self._path)
+                    yield np.array(self._whole.encode(text, add_special_tokens=False).ids, np.uint32)
+                else:
+                    yield self._by_rank.encode_to_numpy(text, allowed_special="all")
         else:
             for e in self._whole.encode_batch_fast(texts, add_special_tokens=False):
                 yield np.array(e.ids, np.uint32)
 
 
+def _library_tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _byte_ranks(settings: dict) -> dict[bytes, int] | None:
     """Tokens as bytes with their merge order, or None if ids or cuts do not follow the usual rules."""
     model, pre, added = settings["model"], settings.get("pre_tokenizer") or {}, settings.get("added_tokens") or []

@@ -94,9 +94,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 3, key: str
     reaches by links, itself included; ``kept`` marks that document.
 
     A text with fewer words is one shingle. Null, empty and blank texts have none and link
-    with nothing, as do rows with a null key, which have no component and are kept. Rows that
-    repeat a key share its component. Other columns are ignored. Keys are integers.
+    with nothing. Every row is a document of its own: rows that repeat a key link by their
+    texts only, and one of the rows with a group's smallest key is kept. A null key comes
+    after all others, so only groups without any key have no component id. Other columns are
+    ignored. Keys are integers.
     """
+    return _grouped(docs, percent, words, key, text).select(F.col("key").alias(key), "n_shingles", "component_id", "kept")
+
+
+def _grouped(docs: DataFrame, percent: int, words: int, key: str, text: str) -> DataFrame:
+    """As ``near_duplicates``, also with ``text_hash``, which tells rows of one key apart."""
     workspace = Workspace(docs.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,38 +118,46 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 3, key: str
                     bands[k] = row
             same = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(sizes), pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["key", "n_shingles", "same", "bands"])
-
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    signed = workspace.save(rows.mapInArrow(sign, "key long, n_shingles long, same binary, bands array<long>"), "signatures")
-
-    linkable = signed.where("same is not null and key is not null")
-    nodes = linkable.groupBy("same").agg(F.min("key").alias("node"))  # documents with equal sets
-    bands = (linkable.join(nodes, "same").where("key = node").select("node", F.explode("bands").alias("band")))
+                [*(batch.column(c) for c in ("row", "key", "text_hash")), pa.array(sizes), pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["row", "key", "text_hash", "n_shingles", "same", "bands"])
+
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    # Rows are numbered once, in the stored signatures; their texts are found again by key and hash.
+    signed = workspace.save(rows.withColumn("row", F.monotonically_increasing_id()).select("row", "key", "text_hash", "text").mapInArrow(
+        sign, "row long, key long, text_hash long, n_shingles long, same binary, bands array<long>"), "signatures")
+
+    linkable = signed.where("same is not null")
+    nodes = linkable.groupBy("same").agg(F.min("row").alias("node"))  # documents with equal sets
+    chosen = linkable.join(nodes.select(F.col("node").alias("row")), "row").withColumnRenamed("row", "node")
+    bands = chosen.select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("band", "hub")
     families = components(bands.join(shared, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")), workspace)
 
     hubs = families.select(F.col("component").alias("node"), "component").distinct()
     members = families.union(hubs).withColumnRenamed("component", "family")
-    links = _confirmed(rows, linkable, members, percent, words, workspace)
+    links = _confirmed(rows, chosen, members, percent, words, workspace)
     joined = components(links, workspace).withColumnRenamed("node", "other")
     groups = nodes.join(joined, nodes.node == joined.other, "left").select("same", F.coalesce("component", "node").alias("group"))
-    component = F.when(F.col("same").isNull() | F.col("key").isNull(), F.col("key")).otherwise(F.col("group"))
-    return (signed.select("key", "n_shingles", "same").join(groups, "same", "left")
-            .select(F.col("key").alias(key), "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))))
-
-
-def _confirmed(rows: DataFrame, signed: DataFrame, members: DataFrame, percent: int, words: int, workspace: Workspace) -> DataFrame:
+    placed = workspace.save(signed.select("row", "key", "text_hash", "n_shingles", "same").join(groups, "same", "left")
+                            .select("row", "key", "text_hash", "n_shingles", F.coalesce("group", "row").alias("group")), "placed")
+    # The smallest key of each group; groups of one row need no look-up.
+    first = F.min(F.struct(F.col("key").isNull(), "key", "row"))
+    several = placed.groupBy("group").agg(first.alias("first"), F.count("*").alias("size")).where("size > 1").select("group", "first.key", "first.row")
+    several = several.toDF("group", "least", "chosen")
+    return placed.join(several, "group", "left").select(
+        "key", "text_hash", "n_shingles", F.when(F.col("chosen").isNull(), F.col("key")).otherwise(F.col("least")).alias("component_id"),
+        (F.coalesce("chosen", "row") == F.col("row")).alias("kept"))
+
+
+def _confirmed(rows: DataFrame, chosen: DataFrame, members: DataFrame, percent: int, words: int, workspace: Workspace) -> DataFrame:
     """Links between the members of each family, confirmed on whole shingle sets."""
-    sizes = (members.join(signed.groupBy(F.col("key").alias("node")).agg(F.max("n_shingles").alias("n")), "node")
-             .groupBy("family").agg(F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks")))
+    members = members.join(chosen.select("node", "key", "text_hash", "n_shingles"), "node")
+    sizes = members.groupBy("family").agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = (members.join(sizes, "family").withColumn("own", own.cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .where("blocks = 1 or own <> other")  # two blocks meet with all of their documents
-              .select("node", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+              .select("node", "key", "text_hash", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
     def link(group: pa.Table) -> pa.Table:
         texts = dict(zip(group.column("node").to_pylist(), group.column("text").to_pylist(), strict=True))
@@ -150,14 +165,25 @@ def _confirmed(rows: DataFrame, signed: DataFrame, members: DataFrame, percent:
         a, b = zip(*pairs, strict=True) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    texts = placed.join(rows.withColumnRenamed("key", "node"), "node")
+    same = [placed["key"].eqNullSafe(rows["key"]), placed["text_hash"] == rows["text_hash"]]
+    texts = placed.join(rows, same).select("node", "text", "family", "i", "j")  # repeated rows bring the same text again
     return workspace.save(texts.groupBy("family", "i", "j").applyInArrow(link, "a long, b long"), "near-links")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` without those that ``near_duplicates`` does not keep; columns are unchanged."""
-    copies = near_duplicates(docs, key=key, text=text, **options).where("not kept").select(F.col(key).alias("copy"))
-    return docs.join(copies, docs[key] == copies["copy"], "left_anti")
+    """One row of each group of near copies, its first by key; columns are unchanged.
+
+    Of rows that repeat both key and text, one stays. Rows without words link with nothing and stay.
+    """
+    grouped = _grouped(docs, options.get("percent", 85), options.get("words", 3), key, text)
+    counts = grouped.groupBy("key", "text_hash").agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows"), F.max("n_shingles").alias("_size"))
+    odd = counts.where("not _kept or (_rows > 1 and _size > 0)").select(F.col("key").alias("_key"), F.col("text_hash").alias("_hash"), "_kept")
+    # Few rows repeat both, so they alone are compared with each other.
+    hashed = F.xxhash64(F.coalesce(docs[text], F.lit("")))
+    same = lambda other: docs[key].cast("long").eqNullSafe(other["_key"]) & (hashed == other["_hash"])
+    again = odd.where("_kept")
+    once = docs.join(again, same(again)).dropDuplicates(["_key", "_hash"]).select(*docs.columns)
+    return docs.join(odd, same(odd), "left_anti").unionByName(once)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from lakeload.llm.encoding import tokenizer_file
 from lakeload.llm.storage import Workspace
-from lakeload.llm.token_table import STORED, encoded, texts
+from lakeload.llm.token_table import encoded, stored_type, texts
 
 #: Pieces that a task returns at a time.
 PIECES = 2_000
@@ -41,12 +41,13 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
     An empty table gives no rows. Other columns of ``docs`` are ignored.
     """
     spark, kind = docs.sparkSession, docs.schema[key].dataType.simpleString()
+    stored_as = stored_type(tokenizer, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         part, done = TaskContext.get().partitionId(), 0
-        for keys, ids in encoded(batches, tokenizer, end_id):
+        for keys, ids in encoded(batches, tokenizer, end_id, stored_as):
             counts = np.array([len(x) for x in ids], np.int64)
             before = done + np.cumsum(counts) - counts
             done += int(counts.sum())
@@ -65,7 +66,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
         rows: list[tuple] = []
         for batch in batches:
             for doc, first, base, total, stored in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                ids = np.frombuffer(stored, STORED).astype("<u4")
+                ids = np.frombuffer(stored, stored_as).astype("<u4")
                 start = 0
                 while start < len(ids):
                     sequence, offset = divmod(first + start, window)

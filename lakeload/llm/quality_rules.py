@@ -180,7 +180,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(some), "key")  # at most most_labels rows
     measured = text_statistics(rows).select("good", (F.pmod(F.xxhash64(F.lit("grow"), "key"), F.lit(3)) > 0).alias("grow"),
                                             *(c.alias(n) for n, c in features(F.col("statistics")).items()))
-    return learn_rules(workspace.save(measured.coalesce(8), "labelled"))
+    return learn_rules(workspace.save(measured.repartition(8), "labelled"))
 
 
 def judge_quality(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:

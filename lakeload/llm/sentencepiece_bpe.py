@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from lakeload.llm.encoding import balanced, tokenizer_file
 
 SPACE = "▁"  # stands for a space in pieces
 GROUP_BYTES = 2_000_000
+#: Characters beyond which a word is merged pair by pair: rounds would take time in proportion to its length squared.
+LONG_WORD = 2_000
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # kinds of pieces in a model file
 NO_PAIR = np.iinfo(np.int64).max
 
@@ -40,6 +43,7 @@ class MergeModel:
         if (trainer.model_type != 2 or not trainer.byte_fallback or rules.precompiled_charsmap or rules.remove_extra_whitespaces
                 or not rules.escape_whitespaces or not rules.add_dummy_prefix or {p.type for p in model.pieces} - {NORMAL, UNKNOWN, CONTROL, BYTE}):
             raise ValueError("only BPE models with byte fallback, a leading space and unchanged characters are supported")
+        self._pairs: dict[int, tuple[int, int]] = {}
         normal = {p.piece: k for k, p in enumerate(model.pieces) if p.type == NORMAL}
         if any(SPACE in p.lstrip(SPACE) for p in normal):
             raise ValueError("a piece has a space after another character")
@@ -79,7 +83,37 @@ class MergeModel:
         return self._words.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word."""
+        """Ids of each word. Rounds over all words together suit short ones; a long one goes through its pairs in order."""
+        long = [k for k, w in enumerate(words) if len(w) > LONG_WORD]
+        if not long:
+            return self._by_rounds(words)
+        found = iter(self._by_rounds([w for w in words if len(w) <= LONG_WORD]))
+        return [self._by_order(w) if len(w) > LONG_WORD else next(found) for w in words]
+
+    def _by_order(self, word: str) -> list[int]:
+        """Ids of one word, merging its best-ranked pair, of equal ones the first, until no pair is left."""
+        symbols = [self.characters.get(c, -1 - ord(c)) for c in word]
+        before, after = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
+        known = self._pairs = self._pairs or dict(zip(self.pair.tolist(), zip(self.rank.tolist(), self.merged.tolist(), strict=True), strict=True))
+        pair = lambda a, b: known.get(symbols[a] << 32 | symbols[b]) if symbols[a] >= 0 and symbols[b] >= 0 else None
+        waiting = [(p[0], k, symbols[k], symbols[k + 1], p[1]) for k in range(len(symbols) - 1) if (p := pair(k, k + 1))]
+        heapify(waiting)
+        while waiting:
+            _, a, left, right, merged = heappop(waiting)
+            b = after[a]
+            if symbols[a] != left or b < 0 or symbols[b] != right:
+                continue  # one of the two has merged with another symbol since
+            symbols[a], symbols[b] = merged, None
+            after[a] = c = after[b]
+            if c >= 0:
+                before[c] = a
+                if p := pair(a, c):
+                    heappush(waiting, (p[0], a, merged, symbols[c], p[1]))
+            if (z := before[a]) >= 0 and (p := pair(z, a)):
+                heappush(waiting, (p[0], z, symbols[z], merged, p[1]))
+        return [x for s in symbols if s is not None for x in ([s] if s >= 0 else self.bytes[list(chr(-1 - s).encode())].tolist())]
+
+    def _by_rounds(self, words: list[str]) -> list[list[int]]:
         symbols = np.array([self.characters.get(c, -1 - ord(c)) for w in words for c in w], np.int64)  # below 0: no piece
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         done: list[tuple[np.ndarray, np.ndarray]] = []

@@ -1,8 +1,9 @@
 """Web archives (WARC 1.1, one gzip member for each record) written and read by many tasks.
 
 Reading splits files at any byte: a task scans its range for the bytes that open a gzip
-member, takes a candidate for real only if it decodes to a WARC header, and reads every record
-that starts inside its range, to its end. No index is needed and one large file serves many tasks.
+member, takes a candidate for real only if it and what follows decode to WARC records, and reads
+every record that starts inside its range, to its end. No index is needed and one large file serves
+many tasks. Archives that lie inside a record of another archive stay part of that record.
 """
 
 from __future__ import annotations
@@ -21,10 +22,14 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.storage import new_path
 
+#: Most bytes that a gzip member can hold as they are, without a mark between them.
+STORED_BLOCK = 65_535
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
 #: Bytes of an archive that one task reads, by default.
 SPLIT_BYTES = 32 << 20
+#: Most tasks that read archives; beyond, a task reads several splits.
+MOST_TASKS = 100_000
 #: What record ids made from a page's key begin with.
 PAGE = "urn:page:"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -78,7 +83,7 @@ class Members:
     """The gzip members of a file that start in a range of its bytes."""
 
     def __init__(self, file: pa.NativeFile, start: int, end: int):
-        self._file, self._start, self._end = file, start, end
+        self._file, self._start, self._end, self._size = file, start, end, file.size()
 
     def _decode(self, at: int) -> Iterator[bytes]:
         """The member's content piece by piece; ``self.after`` is then where it ended."""
@@ -100,6 +105,24 @@ class Members:
         except zlib.error:
             return False
 
+    def _is_real(self, at: int) -> bool:
+        """Whether a member of this file starts here, not one of an archive inside a record.
+
+        Such an archive's bytes can stand in the file as they are, but for one block at most. So records
+        that follow each other for longer, or up to the file's end, are the file's own.
+        """
+        place = at
+        while place - at <= STORED_BLOCK and place < self._size:
+            try:
+                if not self._opens_record(place):
+                    return False
+                for _ in self._decode(place):
+                    pass
+            except zlib.error:
+                return False
+            place = self.after
+        return True
+
     def _next(self, at: int) -> int | None:
         """The first record's start from ``at`` on and before the end of the range."""
         while at < self._end:
@@ -107,7 +130,7 @@ class Members:
             data = self._file.read(min(READ_BYTES, self._end - at) + len(MAGIC) - 1)
             found = data.find(MAGIC)
             while found >= 0:
-                if self._opens_record(at + found):
+                if self._is_real(at + found):
                     return at + found
                 found = data.find(MAGIC, found + 1)
             at += READ_BYTES
@@ -168,7 +191,9 @@ def read_archives(archives: DataFrame, folder: str, split_bytes: int = SPLIT_BYT
 
     splits = archives.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long"))).alias("start"), "size")
     schema = "record_id string, record_type string, uri string, refers_to string, payload_bytes long, payload_digest string" + ", payload binary" * with_payload
-    return splits.repartition("path", "start").mapInArrow(read, schema)
+    count = archives.agg(F.sum(F.ceil(F.col("size") / split_bytes))).first()[0] or 1
+    # With their number given, Spark doesn't join the splits' few bytes into one task.
+    return splits.repartition(min(int(count), MOST_TASKS), "path", "start").mapInArrow(read, schema)
 
 
 def archive_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -61,11 +61,27 @@ def test_documents_against_all_pairs(spark, monkeypatch, block):
     wanted = groups(range(len(texts)), links)
     docs = spark.createDataFrame([(k, t, 1, 2) for k, t in enumerate(texts)] + [(None, texts[0], 1, 2)], "doc_id long, text string, key int, node int")
     got = {r["doc_id"]: r for r in near_duplicates(docs).collect()}
-    assert {k: r["component_id"] for k, r in got.items()} == {None: None, **wanted}
+    assert {k: r["component_id"] for k, r in got.items()} == {None: wanted[0], **wanted}
     assert all(got[k]["n_shingles"] == len(s) and got[k]["kept"] == (wanted[k] == k) for k, s in enumerate(sets))
     left = keep_one_of_each(docs)
     assert left.columns == docs.columns
-    assert {r["doc_id"] for r in left.collect()} == {None, *wanted.values()}
+    assert {r["doc_id"] for r in left.collect()} == set(wanted.values())
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_rows_that_repeat_a_key_link_by_their_texts(spark, order):
+    r = random.Random(2)
+    one, two = (" ".join(r.choices("abcdefghijklmnop", k=300)) for _ in range(2))
+    near = lambda text: text + " end"
+    rows = [(1, one, "x"), (1, two, "x"), (2, near(one), "x"), (3, near(two), "x"), (4, "", "x"), (4, "", "x"), (1, one, "y"), (None, near(two), "x"), (None, "only here", "x"), (None, "only here", "x")]
+    docs = spark.createDataFrame(rows[::order], "doc_id int, text string, key string")
+    found = near_duplicates(docs).collect()
+    assert sorted((x.doc_id, x.component_id, x.kept) for x in found if x.doc_id) == [
+        (1, 1, False), (1, 1, True), (1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True), (4, 4, True)]
+    assert sorted((str(x.component_id), x.kept) for x in found if not x.doc_id) == [("1", False), ("None", False), ("None", True)]
+    left = keep_one_of_each(docs)
+    assert left.columns == docs.columns
+    assert sorted((str(x.doc_id), x.text) for x in left.collect()) == sorted([("1", one), ("1", two), ("4", ""), ("4", ""), ("None", "only here")])
 
 
 def test_no_documents(spark):

@@ -116,3 +116,40 @@ def test_training_rows_restore_every_document(spark, texts, byte_level):
     for key, text in enumerate(texts[1:]):
         got = [x for (k, _), ids in sorted(found.items()) if k == key for x in ids]
         assert got == [*byte_level.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_long_runs_of_white_space(byte_level):
+    for run in (" " * 1_000_000, "a " + "\n" * 1_000_000 + "b"):
+        (ids,) = Encoder(tokenizer_file("byte_bpe_50k.json")).encode([run])
+        assert ids.tolist() == byte_level.encode(run, add_special_tokens=False).ids
+
+
+def test_long_words_merge_like_short_ones(monkeypatch):
+    import sentencepiece
+
+    from lakeload.llm import sentencepiece_bpe
+
+    path = tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    r = random.Random(3)
+    words = ["".join(r.choices(alphabet, k=n)) for alphabet in ("ab", "etaoinshr", "é日a😀", "aaab") for n in (1, 2, 5, 60, 700)]
+    monkeypatch.setattr(sentencepiece_bpe, "LONG_WORD", 0)
+    assert [ids for _, ids, _ in WordEncoder(path).encode(words)] == [",".join(map(str, library.encode(w))) for w in words]
+    monkeypatch.setattr(sentencepiece_bpe, "LONG_WORD", 2_000)
+    blob = "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=200_000))
+    ((count, ids, decoded),) = WordEncoder(path).encode([blob])
+    assert ids == ",".join(map(str, library.encode(blob))) and decoded == blob
+
+
+def test_vocabularies_beyond_16_bits(spark, tmp_path):
+    import json
+
+    words = {f"w{k}": k for k in range(70_000)}
+    path = tmp_path / "words.json"
+    path.write_text(json.dumps({"version": "1.0", "added_tokens": [], "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "post_processor": None, "decoder": None,
+                                "truncation": None, "padding": None, "model": {"type": "WordLevel", "vocab": words, "unk_token": "w0"}}))
+    docs = spark.createDataFrame([(1, "w69999 w5"), (2, "w65536")], "doc_id int, text string")
+    pieces = {p.doc_id: list(p.ids) for p in pack(docs, str(path)).collect()}
+    assert pieces == {1: [69_999, 5, 1], 2: [65_536, 1]}
+    (row,) = pack_best_fit(docs.coalesce(1), str(path), width=8).collect()
+    assert list(row["keys"]) == [1, 2] and np.frombuffer(row.ids, "<u4").tolist() == [69_999, 5, 1, 65_536, 1, 0, 0, 0]

@@ -1,6 +1,11 @@
 """Pages written to web archives and read back."""
 
-from lakeload.llm.warc import pages_through_archives, parse_record, payload_digest
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from lakeload.llm.warc import pages_through_archives, parse_record, payload_digest, read_archives, record_bytes
 
 
 def test_pages_without_a_key_are_archived_too(spark, tmp_path):
@@ -22,3 +27,28 @@ def test_only_http_records_have_http_headers():
         record = read(kind, content_type, text)
         assert (record["payload"], record["payload_bytes"], record["payload_digest"]) == (text, len(text), payload_digest(text))
     assert read(b"response", b"Application/HTTP; msgtype=response", b"HTTP/1.1 200 OK\r\n\r\n" + text)["payload"] == text
+
+
+def archive(records):
+    return b"".join(record_bytes(f"urn:page:{name}", "http://a.example/", payload) for name, payload in records)
+
+
+@pytest.mark.parametrize("split", [1000, 20_001, 70_000, 10**6])
+def test_archives_inside_archives_stay_whole(spark, tmp_path, split):
+    r = random.Random(1)
+    inner = archive([(f"inner-{k}", r.randbytes(n)) for k, n in enumerate((10, 3000, 200, 9000, 50, 30_000, 70_000, 5))])
+    pages = [("a", b"x" * 5000), ("b", inner), ("c", archive([("alone", b"tiny")])), ("d", r.randbytes(100_000)), ("e", inner[:40_000]), ("f", b"")]
+    path = tmp_path / "outer.warc.gz"
+    path.write_bytes(archive(pages))
+    listed = spark.createDataFrame([(str(path), path.stat().st_size)], "path string, size long")
+    read = read_archives(listed, str(tmp_path), split)
+    assert sorted((x.record_id.removeprefix("urn:page:"), bytes(x.payload)) for x in read.collect()) == pages
+    assert read_archives(listed.limit(0), str(tmp_path), split).count() == 0
+
+
+def test_every_split_has_a_task(spark, tmp_path):
+    path = tmp_path / "pages.warc.gz"
+    path.write_bytes(archive([(str(k), random.Random(k).randbytes(20_000)) for k in range(40)]))
+    listed = spark.createDataFrame([(str(path), path.stat().st_size)], "path string, size long")
+    tasks = read_archives(listed, str(tmp_path), 50_000).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 6
