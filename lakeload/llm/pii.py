@@ -74,20 +74,41 @@ def valid(kind: str, match: Column) -> Column:
 
 
 def no_match() -> Column:
-    return F.array().cast("array<struct<start:int,end:int,text:string>>")
+    return F.array().cast("array<struct<start:int,end:int,text:string,before:string>>")
+
+
+#: Numbers that are summed in one go. An array grows by copying, so long ones are summed in two levels.
+RUN = 128
+
+
+def sums_before(numbers: Column) -> Column:
+    """For each number of an array, the sum of those before it."""
+    def add(done: Column, x: Column) -> Column:
+        return F.struct((done["sum"] + x).alias("sum"), F.concat(done["all"], F.array(done["sum"])).alias("all"))
+
+    def within(some: Column, first: Column) -> Column:
+        return F.aggregate(some, F.struct(first.alias("sum"), F.array().cast("array<int>").alias("all")), add, lambda done: done["all"])
+
+    runs = lambda n: F.transform(F.sequence(F.lit(0), F.floor((F.size(n) - 1) / RUN).cast("int")), lambda k: F.slice(n, k * RUN + 1, F.lit(RUN)))
+    totals = lambda parts: F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda a, x: a + x))
+    long = lambda n: let(runs(n), lambda parts: let(within(totals(parts), F.lit(0)), lambda firsts: F.flatten(F.transform(parts, lambda part, k: within(part, F.get(firsts, k))))))
+    return let(numbers, lambda n: F.when(F.size(n) <= RUN, within(n, F.lit(0))).otherwise(long(n)))
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All matches, leftmost first and without overlap, as ``start, end, text`` (code points, end exclusive)."""
+    """All matches, leftmost first and without overlap, as ``start, end, text, before``.
+
+    Places are code points, the end exclusive. ``before`` is the text since the start of the match before.
+    """
     def placed(found: Column) -> Column:
-        gaps = F.transform(F.split(text, pattern, -1), F.length)
-        return let(gaps, lambda g: F.aggregate(
-            F.sequence(F.lit(0), F.size(found) - 1),
-            F.struct(F.lit(0).alias("at"), no_match().alias("out")),
-            lambda s, i: let(s["at"] + F.get(g, i), lambda start: F.struct(
-                (start + F.length(F.get(found, i))).alias("at"),
-                F.concat(s["out"], F.array(F.struct(start.alias("start"), (start + F.length(F.get(found, i))).alias("end"), F.get(found, i).alias("text")))).alias("out"))),
-            lambda s: s["out"]))
+        def with_gaps(gaps: Column) -> Column:
+            steps = F.transform(found, lambda m, i: F.length(F.get(gaps, i)) + F.length(m))
+            return let(sums_before(steps), lambda past: F.transform(found, lambda m, i: let(
+                F.get(past, i) + F.length(F.get(gaps, i)),
+                lambda start: F.struct(start.alias("start"), (start + F.length(m)).alias("end"), m.alias("text"),
+                                       F.concat(F.coalesce(F.get(found, i - 1), F.lit("")), F.get(gaps, i)).alias("before")))))
+
+        return let(F.split(text, pattern, -1), with_gaps)
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(no_match()))
 
 
@@ -99,7 +120,7 @@ def candidates(text: Column) -> Column:
     def judged(kind: str, proposed: bool) -> Callable[[Column], Column]:
         def judge(m: Column) -> Column:
             found = m["text"]
-            before = F.lower(F.substring(text, F.greatest(m["start"] - 23, F.lit(1)), F.least(m["start"], F.lit(24))))
+            before = F.lower(F.right(m["before"], F.lit(24)))
             right = valid(kind, found)
             form = {"email": ~found.rlike(r"\.\.|^[._-]"), "ip": right, "card": right,
                     "phone": let(digits(found), lambda d: F.length(F.array_join(F.array_distinct(F.split(d, "")), "")) > 3)}[kind]

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,15 @@ def test_proposals_are_added_where_labelers_vouch_for_them(spark):
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(rows)], "doc_id long, text string")
     found = pii.find_personal_data(docs).select("doc_id", F.size("spans").alias("n")).collect()
     assert all(x["n"] == (x["doc_id"] < 120) for x in found)
+
+
+def test_very_many_spans_in_one_text(spark):
+
+
+    n = 16_000
+    text = " ".join(f"é user{k}@mail.example," for k in range(n))
+    started = time.time()
+    (row,) = pii.find_personal_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
+    assert time.time() - started < 30  # it took over a minute when every match copied all those before it
+    assert len(row.base) == n
+    assert all(text[s.start:s.end] == f"user{k}@mail.example" for k, s in enumerate(row.base))
