@@ -10,8 +10,13 @@ or wider beyond; of numbers that large, one written with a zero fraction reads a
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KINDS = ("string", "boolean", "integer", "fraction", "exponent", "array", "object")
 
@@ -80,3 +85,20 @@ def rfc3339_timestamp(s: Column) -> Column:
 def rfc3339_date(s: Column) -> Column:
     """Parse an RFC 3339 full-date string to a date; NULL unless valid."""
     return F.when(s.rlike(RFC3339_DATE), s.try_cast("date"))
+
+
+_POWERS = re.compile(r'"(?:[^"\\]|\\.)*"|-?[0-9.]+E-?[0-9]+')
+
+
+@F.pandas_udf(T.StringType())
+def _without_powers(texts: pd.Series) -> pd.Series:
+    """JSON texts with numbers such as 1.5E7 written out."""
+    plain = lambda m: m[0] if m[0][0] == '"' else format(Decimal(m[0]), "f")
+    return texts.map(lambda t: _POWERS.sub(plain, t), na_action="ignore")
+
+
+def json_by_value(v: Column) -> Column:
+    """A VARIANT value as JSON text that is the same for equal values, however their numbers were written."""
+    text = F.to_json(v)
+    text = F.coalesce(_without_powers(F.when(text.rlike("[0-9]E-?[0-9]"), text)), text)
+    return F.regexp_replace(text, r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<=[0-9])\.0(?![0-9])', "$1")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.functions.jsonvalues import as_object, json_kind, member
+from lakeload.functions.jsonvalues import as_object, json_by_value, json_kind, member
 from lakeload.functions.names import clean_name_col
 from lakeload.functions.rawjson import raw_member_col
 from lakeload.operators.inference import merged_kinds, record_kinds, simple_type, type_json, type_name, widest
@@ -282,7 +282,7 @@ def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
     f = Feed(spark, folder)
     k = keyed_valid_records(f)
     return (k.groupBy("stream", "key_json")
-             .agg(F.count(F.lit(1)).alias("records"), F.countDistinct(F.to_json("rec")).alias("versions"))
+             .agg(F.count(F.lit(1)).alias("records"), F.countDistinct(json_by_value(F.col("rec"))).alias("versions"))
              .where(F.col("records") >= 2))
 
 

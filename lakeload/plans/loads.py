@@ -25,6 +25,7 @@ from lakeload.operators.flatten import flatten
 from lakeload.operators.inference import filled, merged_kinds, record_kinds, type_json, type_of_json
 from lakeload.operators.maps import apply_map, parse_maps
 from lakeload.plans.common import Feed, ensure_checkpoint_dir
+from lakeload.plans.inferred_loads import inferred_frame
 from lakeload.plans.landing import BOOKMARKS, QUARANTINE, load, put, table_name
 from lakeload.sinks.tables import (
     ConformError, append, conform, ensure_table, new_database, quote, read_back, refresh, replace_rows,
@@ -541,11 +542,12 @@ def run_all_load_configs(spark: SparkSession, folder: str) -> DataFrame:
 
     A setting loads its streams (``shipments`` is the CSV entity), applies its stream maps,
     flattens and cleans names, lands all streams in one table (union by name), checks its
-    partition spec before writing, creates the table and appends. A failed setting writes
-    nothing; one that needs records of a stream without a declared schema fails, too. Typed
-    streams are shared across settings, so each stream is typed once.
+    partition spec before writing, creates the table and appends. A setting fails, and writes
+    nothing, if its partition spec names a column that its rows lack. Streams without a declared
+    schema have columns inferred from their records. Typed streams are shared across settings, so
+    each stream is typed once.
     """
-    from lakeload.functions.partitioning import UnknownPartitionColumn, parse_spec, resolve_source
+    from lakeload.functions.partitioning import parse_spec, resolve_source
     from lakeload.operators.maps import fan_in, map_streams as apply_stream_maps
     from lakeload.plans.csv_loads import SHIPMENT_COLUMNS, _data, well_formed
 
@@ -554,26 +556,22 @@ def run_all_load_configs(spark: SparkSession, folder: str) -> DataFrame:
     database, _ = new_database(spark)
     shipments = None
     results = []
+    inferred = {}
+
+    def typed_stream(name: str) -> DataFrame | None:
+        if name in f.catalog.versions:
+            return raw_named(f, name)
+        if name not in inferred:
+            inferred[name] = inferred_frame(f.good.where(F.col("stream") == name), name)
+        return inferred[name]
+
     for cfg in configs:
-        streams = {}
-        for s in cfg["streams"] or []:
-            if s == "shipments":
-                if shipments is None:
-                    shipments = well_formed(_data(spark, folder)).select(*SHIPMENT_COLUMNS)
-                streams[s] = shipments
-            elif s in f.catalog.versions:
-                streams[s] = raw_named(f, s)
         maps = parse_maps(cfg["stream_maps"])
-        for name, spec in maps.items():
-            if spec and spec.get("source") and spec["source"] not in streams and spec["source"] in f.catalog.versions:
-                streams[spec["source"]] = raw_named(f, spec["source"])
-        needed = {s for s in cfg["streams"] or [] if maps.get(s, {}) is not None} | {m["source"] for m in maps.values() if m and m.get("source")}
-        if missing := sorted(needed - set(streams)):
-            untyped = f.good.where((F.col("msg_type") == "RECORD") & F.col("stream").isin(*missing)).select("stream").distinct().collect()
-            if untyped:
-                log.warning("setting %s failed: no schema declared for %s", cfg["config_id"], sorted(r["stream"] for r in untyped))
-                results.append((cfg["config_id"], cfg["table_name"], "failed", None))
-                continue
+        if "shipments" in (cfg["streams"] or []) and shipments is None:
+            shipments = well_formed(_data(spark, folder)).select(*SHIPMENT_COLUMNS)
+        needed = dict.fromkeys([*(cfg["streams"] or []), *(m["source"] for m in maps.values() if m and m.get("source"))])
+        streams = {s: shipments if s == "shipments" else typed_stream(s) for s in needed}
+        streams = {s: rows for s, rows in streams.items() if rows is not None}
         mapped = apply_stream_maps(streams, maps)
         mapped = {k: v for k, v in mapped.items() if k in (cfg["streams"] or []) or (maps.get(k) or {}).get("source")}
         depth = cfg["flatten_max_depth"]
@@ -586,12 +584,8 @@ def run_all_load_configs(spark: SparkSession, folder: str) -> DataFrame:
         if any(resolve_source(parse_spec(s), batch.columns) is None for s in specs):
             results.append((cfg["config_id"], cfg["table_name"], "failed", None))
             continue
-        try:
-            batch, parts = add_partition_columns(batch, specs)
-            name = write_table(batch, cfg["table_name"], parts, database)
-        except (UnknownPartitionColumn, ValueError) as e:
-            log.warning("setting %s failed: %s", cfg["config_id"], e)
-            results.append((cfg["config_id"], cfg["table_name"], "failed", None))
-            continue
-        results.append((cfg["config_id"], cfg["table_name"], "written", spark.table(name).count()))
+        batch, parts = add_partition_columns(batch, specs)
+        batch = batch.checkpoint(eager=True)
+        write_table(batch, cfg["table_name"], parts, database)
+        results.append((cfg["config_id"], cfg["table_name"], "written", batch.count()))
     return spark.createDataFrame(results, "config_id long, table_name string, outcome string, rows_written long")
