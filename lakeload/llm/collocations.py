@@ -34,7 +34,7 @@ _TO_BREAK = bytes.maketrans(BREAKS, b"." * len(BREAKS))
 BLOCK_BYTES, SLICE_BYTES = 20_000_000, 2_000_000
 #: Bits of the map of phrases that are frequent in some shard (16 MB).
 MAP_BITS = 1 << 27
-SHARDS = 4
+SHARDS = 2
 
 
 def coded(texts: list[str]) -> tuple[np.ndarray, list[bytes]]:
