@@ -24,6 +24,8 @@ from lakeload.llm.storage import Workspace
 #: Tables, cells that a vector looks in beside its own, and the scale of projections against the lattice.
 #: One table misses about 4 % of pairs with a cosine of 0.98, all five about 1 in 10 million.
 TABLES, PROBES, SCALE = 5, 8, 1.0
+#: Numbers of each side that are compared at a time.
+PAIR_NUMBERS = 1_000_000
 
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
@@ -78,6 +80,19 @@ def cells(units: np.ndarray, table: int, probes: int) -> np.ndarray:
     return key.view(np.int64)
 
 
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The cosine of each pair of vectors, many pairs at a time; -1 where their lengths differ."""
+    lengths = np.array([len(x) if len(x) == len(y) else -1 for x, y in zip(a, b, strict=True)], np.int64)
+    out = np.full(len(a), -1.0)
+    for length in np.unique(lengths[lengths > 0]):
+        pairs = np.flatnonzero(lengths == length)
+        for some in np.array_split(pairs, -(-len(pairs) * length // PAIR_NUMBERS)):
+            x, y = (np.stack(v[some]) for v in (a, b))
+            x, y = (v / np.abs(v).max(axis=1, keepdims=True) for v in (x, y))
+            out[some] = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return out
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", vector: str = "embedding",
                  label: str = "label") -> DataFrame:
     """``key, n_links, component_id, kept`` for every row of ``vectors``.
@@ -129,11 +144,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", v
 
     @F.pandas_udf("double")
     def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-        def of(x: np.ndarray, y: np.ndarray) -> float:
-            x, y = x / np.abs(x).max(), y / np.abs(y).max()
-            return float(x @ y / np.sqrt((x @ x) * (y @ y))) if len(x) == len(y) else -1.0
-
-        return pd.Series([of(x, y) for x, y in zip(a, b, strict=True)])
+        return pd.Series(cosines(a.to_numpy(), b.to_numpy()))
 
     one = nodes.select(F.col("node").alias("a"), F.col("v").alias("va"), F.col("copies").alias("a_copies"))
     two = nodes.select(F.col("node").alias("b"), F.col("v").alias("vb"), F.col("copies").alias("b_copies"))

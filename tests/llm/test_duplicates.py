@@ -7,7 +7,7 @@ import pytest
 
 from lakeload.llm import minmax_dedup
 from lakeload.llm.components import components
-from lakeload.llm.lattice_dedup import near_vectors, nearest_e8, short_vectors
+from lakeload.llm.lattice_dedup import cosines, near_vectors, nearest_e8, short_vectors
 from lakeload.llm.minmax_dedup import keep_one_of_each, near_duplicates
 from lakeload.llm.storage import Workspace
 
@@ -99,6 +99,16 @@ def test_nearest_lattice_point():
     assert (near.sum(axis=1) % 4 == 0).all() and (near % 2 == near[:, :1] % 2).all()
 
 
+def test_cosines_of_many_pairs(monkeypatch):
+    from lakeload.llm import lattice_dedup
+
+    monkeypatch.setattr(lattice_dedup, "PAIR_NUMBERS", 50)
+    r = np.random.default_rng(1)
+    a, b = (np.array([r.standard_normal(n) * 10.0 ** r.integers(-200, 200) for n in r.choice([3, 8], 90)] + [np.ones(2)], dtype=object) for _ in range(2))
+    wanted = [(x / abs(x).max()) @ (y / abs(y).max()) / np.linalg.norm(x / abs(x).max()) / np.linalg.norm(y / abs(y).max()) if len(x) == len(y) else -1 for x, y in zip(a, b)]
+    assert np.allclose(cosines(a, b), wanted, atol=1e-14)
+
+
 def test_embeddings_against_all_pairs(spark):
     r = np.random.default_rng(4)
     rows = []
