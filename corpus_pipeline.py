@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order. Each takes the Spark session, the documents that the step
 before kept, and the folder of the source tables; ``run`` writes every step's result to the
-shared work folder and reads it again for the next, so a failed run loses one step at most.
+shared work folder and reads it again for the next, so lost executors never repeat an earlier step.
+A new run starts with the first step.
 """
 
 from __future__ import annotations
