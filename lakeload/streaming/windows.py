@@ -26,7 +26,10 @@ def hourly_views(feed: Feed) -> DataFrame:
 
 
 def land_in_order(hourly: DataFrame, folder: str) -> None:
-    """Write each landing's rows as the next file of ``folder``. They are few, however large the landing was."""
+    """Write each landing's rows as the next file of ``folder``. They are few, however large the landing was.
+
+    The stream reads files by their times, which the file system must keep to the millisecond.
+    """
     ensure_checkpoint_dir(hourly.sparkSession)
     hourly = hourly.checkpoint(eager=True)
     for (landed_at,) in hourly.select("landed_at").distinct().orderBy("landed_at").collect():
