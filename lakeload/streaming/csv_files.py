@@ -18,16 +18,17 @@ def file_lines(files: DataFrame) -> DataFrame:
     return files.select("file", F.posexplode(F.split("value", "\n")).alias("at", "text")).select("file", (F.col("at") + 1).cast("long").alias("line_no"), "text")
 
 
-def ingest_shipments(spark: SparkSession, files: str, database: str, progress: str, files_per_batch: int = 100) -> None:
+def ingest_shipments(spark: SparkSession, files: str, database: str, progress: str, bytes_per_batch: int = 2**28) -> None:
     """Load every CSV file below ``files`` that no earlier run loaded, each by its own header.
 
     Records may span lines, so a file is read as a whole by one task and must land complete. Well-formed
     records go to table ``shipments`` by depot, others to ``malformed_shipments``. ``progress`` keeps the
-    place; a micro-batch repeated after a stop replaces its rows. Files are taken in order of arrival.
+    place; a micro-batch repeated after a stop replaces its rows. Files are taken in order of arrival, as
+    many in a micro-batch as ``bytes_per_batch`` holds: exports are often small, and each micro-batch has a fixed cost.
     """
     ensure_checkpoint_dir(spark)
     arriving = (spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
-                .option("maxFilesPerTrigger", files_per_batch).load(files).select("value", F.col("_metadata.file_path").alias("file")))
+                .option("maxBytesPerTrigger", bytes_per_batch).load(files).select("value", F.col("_metadata.file_path").alias("file")))
 
     def load(batch: DataFrame, number: int) -> None:
         data = with_headers(records(file_lines(batch))).checkpoint(eager=True)
