@@ -10,7 +10,7 @@ from conftest import feed_frame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.operators.inference import filled, parse_kinds, type_json, type_name, type_of_json, wider
+from lakeload.operators.inference import filled, parse_kinds, record_kinds, type_json, type_name, type_of_json, wider
 from lakeload.plans.common import Feed
 from lakeload.plans.inferred_loads import column_report, load_inferred
 from lakeload.sinks.tables import Destination, new_database
@@ -94,3 +94,12 @@ def test_types_against_plain_python(spark):
         assert filled(type_of_json(row.type)).simpleString() == row.name
         for order in itertools.permutations(single.get(row.g, ())):
             assert not order or filled(reduce(wider, order)).simpleString() == row.name
+
+
+def test_only_records_with_long_numbers_are_kept_twice(spark):
+    numbers = ["7", "1.5", "12345678901234567890123", "0.1234567890123456789"]
+    lines = [json.dumps({"type": "RECORD", "stream": "s", "record": {"n": "?"}}).replace('"?"', n) for n in numbers]
+    rows = record_kinds(Feed(spark, "", landed=feed_frame(spark, lines)).good).orderBy("line_no")
+    got = rows.selectExpr("short IS NOT NULL AS twice", "schema_of_variant(kinds) AS kinds").collect()
+    assert [r.twice for r in got] == [False, False, True, True]
+    assert [r.kinds.split("<")[1].split("(")[0] for r in got] == ["n: BIGINT>", "n: DECIMAL", "n: BIGINT>", "n: DECIMAL"]
